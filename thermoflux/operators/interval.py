@@ -23,23 +23,15 @@ def interval_join(anchors: DataFrame, readings: DataFrame, key: str, lo: str, hi
     """Pairs of anchor rows and ``readings`` rows of the same ``key`` with lo <= ts <= hi.
 
     ``anchors`` must carry ``key``, ``lo`` and ``hi``; ``readings`` carry ``key`` and ``ts``.
-    Other column names must not clash. ``how='left'`` keeps anchors without readings
-    (their reading columns are null).
+    Other column names must not clash. Anchors without readings produce no rows;
+    callers aggregate per anchor and left-join the result to their anchors.
     """
     a = anchors.withColumn("_bkt", F.explode(F.sequence(_bucket(F.col(lo), bucket_seconds),
-                                                       _bucket(F.col(hi), bucket_seconds))))
-    r = readings.withColumn("_bkt", _bucket(F.col(ts), bucket_seconds))
-    cond = [a[key] == r[key], a["_bkt"] == r["_bkt"], r[ts] >= a[lo], r[ts] <= a[hi]]
-    if how == "inner":
-        return a.join(r, cond, "inner").drop(r[key]).drop(a["_bkt"]).drop(r["_bkt"])
-    if how == "left":
-        # An anchor spans several buckets: keep readings via the join, then restore
-        # anchors that matched nothing in any bucket with one row of nulls.
-        pairs = a.join(r, cond, "inner").drop(r[key]).drop(a["_bkt"]).drop(r["_bkt"])
-        anchor_cols = [c for c in anchors.columns]
-        missing = anchors.join(pairs.select(*anchor_cols).distinct(), anchor_cols, "left_anti")
-        reading_cols = [c for c in readings.columns if c != key]
-        filler = missing.select(*anchor_cols, *[F.lit(None).cast(readings.schema[c].dataType).alias(c)
-                                                 for c in reading_cols])
-        return pairs.unionByName(filler)
-    raise ValueError(f"unsupported join type {how!r}")
+                                                       _bucket(F.col(hi), bucket_seconds)))).alias("_a")
+    r = (readings.withColumnRenamed(key, "_rkey")
+         .withColumn("_rbkt", _bucket(F.col(ts), bucket_seconds)).alias("_r"))
+    cond = ((F.col(f"_a.{key}") == F.col("_r._rkey")) & (F.col("_a._bkt") == F.col("_r._rbkt"))
+            & (F.col(f"_r.{ts}") >= F.col(f"_a.{lo}")) & (F.col(f"_r.{ts}") <= F.col(f"_a.{hi}")))
+    if how != "inner":
+        raise ValueError(f"unsupported join type {how!r}")
+    return a.join(r, cond, "inner").drop("_bkt", "_rbkt", "_rkey")
