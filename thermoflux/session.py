@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,18 +39,23 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
+    """The cluster-wide folder for checkpoints, model bundles and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs never
-    invent a machine-local folder; callers that run without a configured folder (tests)
-    must set one first.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). On a cluster
+    the folder must be configured; a local-mode session without one (a test or a
+    laptop run) gets a fresh folder under the system temp directory.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this cluster")
+        value = tempfile.mkdtemp(prefix="thermoflux-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
