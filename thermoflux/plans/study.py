@@ -81,9 +81,13 @@ def lookback_rows(anchors: DataFrame, readings: DataFrame, lookback_minutes: int
 COUNT_COLS = ("n_wearable", "n_heart_rate", "n_skin", "n_env", "n_ambient", "n_humidity")
 
 
-def label_history(inp: StudyInputs, lookback_minutes: int = LABEL_LOOKBACK_MINUTES) -> DataFrame:
-    """Wearable and environment rows in each label's closed look-back, tagged by source."""
-    anchors = _anchors(inp.labels, lookback_minutes)
+def label_history(inp: StudyInputs, lookback_minutes: int = LABEL_LOOKBACK_MINUTES,
+                  anchors: DataFrame | None = None) -> DataFrame:
+    """Wearable and environment rows in each anchor's closed look-back, tagged by source.
+
+    Anchors default to the labels; any (user_id, timestamp) table may be passed.
+    """
+    anchors = _anchors(inp.labels if anchors is None else anchors, lookback_minutes)
     wear = inp.wear.select("user_id", "timestamp", F.lit("w").alias("src"), "heart_rate", "skin_temperature",
                            F.lit(None).cast("double").alias("ambient_temp"),
                            F.lit(None).cast("double").alias("humidity"))
@@ -150,6 +154,20 @@ def sufficiency_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- label features
+def anchor_features(inp: StudyInputs, anchors: DataFrame, lookback_minutes: int = LABEL_LOOKBACK_MINUTES,
+                    spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Time-dialect features and gate columns at arbitrary (user_id, timestamp) anchors.
+
+    Anchors without any reading in their look-back are kept with zero counts.
+    """
+    feats = time_dialect(label_history(inp, lookback_minutes, anchors), ["user_id", "anchor_ts"], "anchor_ts",
+                         "reading_ts", spec, extra_aggs=count_aggs())
+    base = anchors.select("user_id", F.col("timestamp").alias("anchor_ts"))
+    out = base.join(feats, ["user_id", "anchor_ts"], "left")
+    zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in COUNT_COLS}
+    return out.withColumns(zero).withColumns(gate_columns()).withColumnRenamed("anchor_ts", "timestamp")
+
+
 def label_features(inp: StudyInputs, lookback_minutes: int = LABEL_LOOKBACK_MINUTES,
                    spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Time-dialect features at every label that passes the gate, over its look-back.
