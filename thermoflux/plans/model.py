@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from thermoflux.operators import evaluation as ev
 from thermoflux.plans import alignment, lab
-from thermoflux.session import shared_dir
+from thermoflux.session import materialize, shared_dir
 from thermoflux.sinks import bundle as bundles
 from thermoflux.sinks.bundle import Bundle
 from thermoflux.sources.tables import table_path
@@ -86,13 +86,13 @@ def with_split(df: DataFrame) -> DataFrame:
 def lab_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     s = lab.prepare_lab_training_set(spark, data_dir)
     key = F.concat(F.col("source_file"), F.lit(":"), F.col("row_index").cast("string"))
-    return with_split(s.withColumn("row_key", key))
+    return materialize(with_split(s.withColumn("row_key", key)))
 
 
 def study_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     s = alignment.prepare_study_training_set(spark, data_dir)
     key = F.concat(F.col("user_id"), F.lit("|"), F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    return with_split(s.withColumn("row_key", key))
+    return materialize(with_split(s.withColumn("row_key", key)))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

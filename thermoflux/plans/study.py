@@ -14,6 +14,7 @@ from thermoflux.operators.asof import asof_join
 from thermoflux.operators.features import time_dialect
 from thermoflux.operators.interval import interval_join
 from thermoflux.plans import ingest
+from thermoflux.session import materialize
 from thermoflux.spec import (ASOF_TOLERANCE_MINUTES, DEFAULT_SPEC, GATE_ORDER, LABEL_LOOKBACK_MINUTES, SIGNALS,
                              FeatureSpec)
 
@@ -55,14 +56,20 @@ def asof_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- label look-backs
 class StudyInputs:
-    """The clean study tables of one folder, built once per job."""
+    """The clean study tables of one folder, built once per job.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.hr = ingest.ingest_heart_rate(spark, data_dir)
+    Jobs read these tables several times (search, window rows, gate counts), so they
+    are materialized in the shared checkpoint folder: each raw export is parsed,
+    de-duplicated and as-of joined exactly once per job.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialized: bool = True):
+        keep = materialize if materialized else (lambda df: df)
+        self.hr = keep(ingest.ingest_heart_rate(spark, data_dir))
         self.skin = ingest.ingest_skin_temperature(spark, data_dir)
-        self.env = ingest.ingest_environment(spark, data_dir)
-        self.labels = ingest.ingest_cbt_labels(spark, data_dir)
-        self.wear = wearable(self.hr, self.skin)
+        self.env = keep(ingest.ingest_environment(spark, data_dir))
+        self.labels = keep(ingest.ingest_cbt_labels(spark, data_dir))
+        self.wear = keep(wearable(self.hr, self.skin))
 
 
 def _anchors(labels: DataFrame, lookback_minutes: int) -> DataFrame:

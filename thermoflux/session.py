@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.driver.memory": "12g",
     "spark.ui.showConsoleProgress": "false",
+    # JVM case mapping for lower()/upper(): file names and unit words are ASCII, and the
+    # ICU tables cost a long one-off initialisation in every executor JVM.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -62,3 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared directory for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used for intermediate tables that a job reads several times (clean readings,
+    training samples): the work is done once, the lineage is cut, and a lost executor
+    re-reads the written files instead of recomputing from the raw exports.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
