@@ -157,11 +157,23 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
 
 
+# Rows per partition of a fit's cached input. Each boosting round runs a few jobs over
+# every partition, so a small training set in many partitions pays task overhead in
+# every round; a large one still spreads over the whole cluster.
+FIT_ROWS_PER_PARTITION = 200_000
+
+
+def fit_partitions(spark: SparkSession, n_rows: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_rows // FIT_ROWS_PER_PARTITION)))
+
+
 def fit_boosted(train: DataFrame, settings: BoostSettings, label: str = LABEL, weight: str | None = None,
                 features: list[str] = FEATURES):
-    """Fit assembler + GBT on (already filled) rows; the rows are cached for the iterations."""
+    """Fit assembler + GBT on (already filled) rows; the rows are cached for the iterations,
+    in partitions sized by row count."""
     cols = features + [label] + ([weight] if weight else [])
-    data = train.select(*cols).cache()
+    data = train.select(*cols)
+    data = data.repartition(fit_partitions(train.sparkSession, data.count())).cache()
     try:
         model = Pipeline(stages=[_assembler(features), settings.regressor(label, weight)]).fit(data)
     finally:
