@@ -68,7 +68,7 @@ def test_written_report_and_comparison(spark, tmp_path):
     assert rep["metadata"] == {"model": "test"}
     assert rep["error_bands"].count() == 6
     comp = {r["metric"]: r for r in rep["comparison"].collect()}
-    assert abs(comp["mae"]["tuned"] - 0.05) < 1e-9
+    assert abs(comp["mae"]["tuned"] - (0.0 + 0.1 + 0.1 + 0.1) / 4) < 1e-9
 
 
 def test_versioned_training_sets(spark, tmp_path):

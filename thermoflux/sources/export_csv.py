@@ -56,7 +56,13 @@ def _unquote_lambda(c: Column) -> Column:
 
 
 def _lines(content: Column, charset: str) -> Column:
-    """Non-blank lines of the decoded file (line ends \\n or \\r\\n)."""
+    """Non-blank lines of the decoded file (line ends \\n or \\r\\n).
+
+    Bytes that are not valid UTF-8 decode to null rather than failing the task, so the
+    UTF-8 attempts simply do not fit such a file.
+    """
+    if charset == "UTF-8":
+        content = F.when(F.is_valid_utf8(content), content)
     text = F.decode(content, charset)
     return F.filter(F.split(text, r"\r?\n", -1), lambda ln: F.length(ln) > 0)
 
