@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflux.functions import subjects
+from thermoflux.session import materialize
 
 # Read attempts in order: (method name, charset, separator).
 ATTEMPTS = (
@@ -252,6 +253,10 @@ def resolve_headers(files: DataFrame) -> DataFrame:
     cell position of every role (``positions``, roles not found left out), the
     required roles it lacks (``missing``) and ``ok``. Files without a known signal
     are not ok and lack every role.
+
+    The result (one row per file) is written once to the shared checkpoint folder:
+    filters on ``ok`` or ``signal`` downstream would otherwise be pushed through the
+    header rules and inline them into every predicate and join of the caller's plan.
     """
     signal = subjects.route_signal(F.col("source_file"))
     base = files.select("source_file", "header", signal.alias("signal"))
@@ -280,7 +285,7 @@ def resolve_headers(files: DataFrame) -> DataFrame:
         "source_file", "signal", "header",
         positions.otherwise(F.create_map().cast("map<string,int>")).alias("positions"),
         missing.otherwise(F.array(F.lit("signal"))).alias("missing"))
-    return out.withColumn("ok", F.size("missing") == 0)
+    return materialize(out.withColumn("ok", F.size("missing") == 0))
 
 
 # ------------------------------------------------------- landed-table shape
