@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,10 +26,10 @@ from thermoflux.llm.textbatch import text_slices
 from thermoflux.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Contractions, letters, digits, other signs, each with a leading space, and white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+# Letters, contractions, digits, other signs, each with a leading space, and white space.
+WORDS = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 KEPT_ARCS = 2_000_000
 
 
@@ -50,7 +51,7 @@ class MergeAutomaton(dict):
         self.special = {x["content"]: x["id"] for x in file["added_tokens"]}
         self.labels = {i: as_bytes(t) for t, i in model["vocab"].items() if t not in self.special}
         self.ids = {label: i for i, label in self.labels.items()}
-        self.longest = max(map(len, self.ids))
+        self.prefixes = {label[:n]: -1 for label in self.ids for n in range(1, len(label))} | self.ids
         self.labels |= {i: t.encode() for t, i in self.special.items()}
         self.merged, self.parts = {}, {}
         for time, merge in enumerate(model["merges"]):
@@ -58,16 +59,17 @@ class MergeAutomaton(dict):
             a, b = model["vocab"][a], model["vocab"][b]
             self.merged[a, b] = time
             self.parts[self.ids[self.labels[a] + self.labels[b]]] = (time, a, b)
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` can be read after ``state`` once all merges are applied."""
-        found = self.arcs.get((state, token))
+        key = state << 24 | token
+        found = self.arcs.get(key)
         if found is None:
             if len(self.arcs) >= KEPT_ARCS:
                 self.arcs.clear()
-            found = self.arcs[state, token] = self._arc(state, token)
+            found = self.arcs[key] = self._arc(state, token)
         return found
 
     def _arc(self, state: int, token: int) -> bool:
@@ -83,25 +85,33 @@ class MergeAutomaton(dict):
         return False
 
     def path(self, word: bytes) -> list[int]:
-        """The only path that spells ``word``: longest arcs first, going back from dead ends once each."""
-        path, starts, ends, dead = [], [0], [min(len(word), self.longest)], set()
-        while starts[-1] < len(word):
-            start = starts[-1]
-            for end in range(ends[-1], start, -1):
-                token = self.ids.get(word[start:end])
-                if token is not None and end not in dead and (not path or self.has_arc(path[-1], token)):
-                    ends[-1] = end - 1
-                    path.append(token)
-                    starts.append(end)
-                    ends.append(min(len(word), end + self.longest))
+        """The only path that spells ``word``: longest arcs first, going back from dead ends, each met once."""
+        path, left, dead, start, state = [], [], set(), 0, -1
+        step, known = self.prefixes.get, self.arcs.get
+        while start < len(word):
+            ends, end = [], start + 1
+            while (token := step(word[start:end])) is not None:
+                if token >= 0:
+                    ends.append((token, end))
+                if end == len(word):
                     break
-            else:
+                end += 1
+            while True:
+                if ends:
+                    token, end = ends.pop()
+                    if end not in dead and (state < 0 or known(state << 24 | token) or self.has_arc(state, token)):
+                        break
+                    continue
                 dead.add(start)
-                starts.pop(), ends.pop(), path.pop()
+                path.pop()
+                start, state, ends = left.pop()
+            path.append(token)
+            left.append((start, state, ends))
+            start, state = end, token
         return path
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.path(word.encode()), np.int32).tobytes()
+        packed = array("i", self.path(word.encode())).tobytes()
         if len(word) < 64:
             if len(self) >= KEPT_WORDS:
                 self.clear()
