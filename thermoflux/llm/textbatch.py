@@ -7,11 +7,13 @@ without ASCII white space; A-Z count as a-z. Hashes are the same in every task a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
@@ -98,3 +100,27 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
     ends = np.concatenate([[0], np.cumsum(kept)])
     at = np.arange(ends[-1]) + np.repeat(first[:-1] - ends[:-1], kept)
     return mix(runs[at]), ends
+
+
+def map_texts(docs: DataFrame, function: Callable[[np.ndarray, np.ndarray], list], columns: str) -> DataFrame:
+    """``doc_id`` and the columns that ``function`` gives for the bytes and offsets of a slice of whole texts."""
+    names = ["doc_id", *(x.split()[0] for x in columns.split(", "))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *map(pa.array, function(data, offsets))], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {columns}")
+
+
+def held_out(divisor: int, remainder: int) -> Column:
+    """Whether a document is kept from learning, by a hash of its id; one without id is not held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, kept: Column, most: int) -> DataFrame:
+    """Up to ``most`` documents with a 0/1 label that may be learned from, chosen by a hash of the id."""
+    chosen = (labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1) & ~kept)
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
