@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
@@ -104,12 +106,14 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
 
 def map_texts(docs: DataFrame, function: Callable[[np.ndarray, np.ndarray], list], columns: str) -> DataFrame:
     """``doc_id`` and the columns that ``function`` gives for the bytes and offsets of a slice of whole texts."""
-    names = ["doc_id", *(x.split()[0] for x in columns.split(", "))]
+    kinds = to_arrow_schema(StructType.fromDDL(f"doc_id long, {columns}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *map(pa.array, function(data, offsets))], names)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(row, end - row),
+                    *(pa.array(x, kind.type) for x, kind in zip(function(data, offsets), list(kinds)[1:], strict=True))], schema=kinds)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {columns}")
 
