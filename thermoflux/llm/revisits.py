@@ -35,7 +35,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The search runs per URL and day, and carries the last response of earlier days in, so that the
     records of a very common URL are spread over tasks.
     """
-    header = lambda of, name: F.element_at(F.map_values(F.map_filter(of, lambda k, v: F.lower(k) == name)), 1)
+    header = lambda of, name: F.get(F.map_values(F.map_filter(of, lambda k, v: F.lower(k) == name)), 0)
     validators = F.struct(F.regexp_replace(header(F.col("headers"), "etag"), "^W/", "").alias("etag"),
                           header(F.col("headers"), "last-modified").alias("modified"), F.col("payload_digest").alias("digest"))
     known = records.where(F.col("status").isin(200, NOT_MODIFIED)).select(
