@@ -59,8 +59,8 @@ def fit_languages(docs: DataFrame, most: int = MAX_LEARNED) -> dict:
     if not languages:
         return {"languages": []}
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= max(1, most // len(languages)))
-    known = chosen.select(F.array_position(F.lit(languages), F.col("lang")).alias("doc_id"), "text")
+    chosen = usable.select("doc_id", "lang", F.row_number().over(order).alias("nth")).where(F.col("nth") <= max(1, most // len(languages)))
+    known = usable.join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").select(F.array_position(F.lit(languages), F.col("lang")).alias("doc_id"), "text")
     pack = lambda data, offsets: [[x.tobytes() for x in trigram_profiles(data, offsets).astype(np.float16)]]
     rows = map_texts(known, pack, "profile binary").toArrow()
     profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.float16).reshape(-1, BINS).astype(np.float64)
