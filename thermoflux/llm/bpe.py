@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,15 +87,13 @@ class MergeAutomaton(dict):
 
     def path(self, word: bytes) -> list[int]:
         """The only path that spells ``word``: longest arcs first, going back from dead ends, each met once."""
-        path, left, dead, start, state = [], [], set(), 0, -1
+        path, left, dead, start, state, size = [], [], (), 0, -1, len(word)
         step, known = self.prefixes.get, self.arcs.get
-        while start < len(word):
+        while start < size:
             ends, end = [], start + 1
-            while (token := step(word[start:end])) is not None:
+            while end <= size and (token := step(word[start:end])) is not None:
                 if token >= 0:
                     ends.append((token, end))
-                if end == len(word):
-                    break
                 end += 1
             while True:
                 if ends:
@@ -102,6 +101,7 @@ class MergeAutomaton(dict):
                     if end not in dead and (state < 0 or known(state << 24 | token) or self.has_arc(state, token)):
                         break
                     continue
+                dead = dead or set()
                 dead.add(start)
                 path.pop()
                 start, state, ends = left.pop()
@@ -127,7 +127,11 @@ class MergeAutomaton(dict):
 
     def decode(self, ids: list[int]) -> str:
         """The text that the labels of ``ids`` spell; bytes that are not UTF-8 become U+FFFD, unknown ids nothing."""
-        return b"".join([self.labels.get(x, b"") for x in ids]).decode("utf-8", "replace")
+        try:
+            spelled = b"".join(map(self.labels.__getitem__, ids))
+        except KeyError:
+            spelled = b"".join(self.labels.get(x, b"") for x in ids)
+        return spelled.decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -165,7 +169,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for row in range(0, batch.num_rows, 500):
                 part = batch.slice(row, 500)
-                texts = pa.array([table.decode(x or []) for x in part.column(1).to_pylist()], pa.string())
+                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy())]).tolist()
+                ids = part.column(1).flatten().to_numpy(zero_copy_only=False).tolist()
+                texts = pa.array([table.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
