@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thermoflux.operators.dedupe import keep_first
 from thermoflux.plans.ingest import parse_heart_rate_lines
+from thermoflux.session import replace_partitions
 from thermoflux.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -57,14 +58,10 @@ def merge_into_table(spark: SparkSession, table_path: str, late_lines: DataFrame
     """Merge parsed late lines into a clean table written partitioned by user_id, in place.
 
     Only the partitions of subjects present in the late lines are rewritten (dynamic
-    partition overwrite); the merged rows are staged in a sibling folder first so the
-    table is never read and overwritten by the same job.
+    partition overwrite); merging the same lines again changes nothing.
     """
     table = spark.read.parquet(table_path)
     touched = late_lines.select("user_id").distinct()
     current = table.join(touched, "user_id", "left_semi")
     merged = merge_lines(current, late_lines, cutoff).drop("late", "replaced")
-    staging = f"{table_path.rstrip('/')}__merge_staging"
-    merged.write.mode("overwrite").partitionBy("user_id").parquet(staging)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.read.parquet(staging).write.mode("overwrite").partitionBy("user_id").parquet(table_path)
+    replace_partitions(merged, table_path, ["user_id"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,3 +77,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` holds, also if ``rows`` reads that table.
+
+    The rows are first written to a folder of this call's own beside the table, which is removed afterwards.
+    """
+    spark = rows.sparkSession
+    staging = f"{path.rstrip('/')}__staging-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partitions).parquet(staging)
+    (spark.read.schema(rows.schema).parquet(staging).select(*rows.columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -58,8 +58,9 @@ def intraday_metric(name: Column) -> Column:
 
 
 def wall_clock(text: Column) -> Column:
-    """ISO wall-clock text (optional fraction) to TIMESTAMP_NTZ, null when unparseable."""
-    return F.try_to_timestamp(text).cast("timestamp_ntz")
+    """ISO text with a full date to TIMESTAMP_NTZ, null when unparseable; an offset does not move the clock."""
+    clock = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:Z|[+-]\d{2}:?\d{2})?$", 1)
+    return F.try_to_timestamp(F.nullif(clock, F.lit(""))).cast("timestamp_ntz")
 
 
 def record_kind(v: Column) -> Column:
