@@ -63,11 +63,13 @@ def fit_languages(docs: DataFrame, most: int = MAX_LEARNED) -> dict:
     known = usable.join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").select(F.array_position(F.lit(languages), F.col("lang")).alias("doc_id"), "text")
     pack = lambda data, offsets: [[x.tobytes() for x in trigram_profiles(data, offsets).astype(np.float16)]]
     rows = map_texts(known, pack, "profile binary").toArrow()
-    profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.float16).reshape(-1, BINS).astype(np.float64)
+    known, packed = rows["doc_id"].to_numpy(), rows["profile"].combine_chunks()
+    profiles = np.frombuffer(packed.buffers()[2], np.float16).reshape(-1, BINS)[: len(packed)].astype(np.float32)
+    del rows, packed
     codes = codewords(len(languages))
-    bits = codes[rows["doc_id"].to_numpy() - 1]
+    bits = codes[known - 1]
     near = profiles @ profiles.T
-    solved = np.linalg.solve(near + RIDGE * len(near) / 100 * np.eye(len(near)), bits)
+    solved = np.linalg.solve(near + np.float32(RIDGE * len(near) / 100) * np.eye(len(near), dtype=np.float32), bits)
     trust = 1 - np.minimum(((near @ solved) * bits < 0).mean(axis=0), 0.5)
     return {"languages": languages, "codes": codes, "weights": (profiles.T @ solved).astype(np.float32), "trust": trust.astype(np.float32)}
 
