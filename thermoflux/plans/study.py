@@ -88,6 +88,17 @@ def lookback_rows(anchors: DataFrame, readings: DataFrame, lookback_minutes: int
 COUNT_COLS = ("n_wearable", "n_heart_rate", "n_skin", "n_env", "n_ambient", "n_humidity")
 
 
+def tagged_readings(inp: StudyInputs) -> DataFrame:
+    """Wearable and environment rows in one table: ``src`` is w or e, the other source's signals are null."""
+    wear = inp.wear.select("user_id", "timestamp", F.lit("w").alias("src"), "heart_rate", "skin_temperature",
+                           F.lit(None).cast("double").alias("ambient_temp"),
+                           F.lit(None).cast("double").alias("humidity"))
+    env = inp.env.select("user_id", "timestamp", F.lit("e").alias("src"),
+                         F.lit(None).cast("double").alias("heart_rate"),
+                         F.lit(None).cast("double").alias("skin_temperature"), "ambient_temp", "humidity")
+    return wear.unionByName(env)
+
+
 def label_history(inp: StudyInputs, lookback_minutes: int = LABEL_LOOKBACK_MINUTES,
                   anchors: DataFrame | None = None) -> DataFrame:
     """Wearable and environment rows in each anchor's closed look-back, tagged by source.
@@ -95,13 +106,7 @@ def label_history(inp: StudyInputs, lookback_minutes: int = LABEL_LOOKBACK_MINUT
     Anchors default to the labels; any (user_id, timestamp) table may be passed.
     """
     anchors = _anchors(inp.labels if anchors is None else anchors, lookback_minutes)
-    wear = inp.wear.select("user_id", "timestamp", F.lit("w").alias("src"), "heart_rate", "skin_temperature",
-                           F.lit(None).cast("double").alias("ambient_temp"),
-                           F.lit(None).cast("double").alias("humidity"))
-    env = inp.env.select("user_id", "timestamp", F.lit("e").alias("src"),
-                         F.lit(None).cast("double").alias("heart_rate"),
-                         F.lit(None).cast("double").alias("skin_temperature"), "ambient_temp", "humidity")
-    return lookback_rows(anchors, wear.unionByName(env), lookback_minutes)
+    return lookback_rows(anchors, tagged_readings(inp), lookback_minutes)
 
 
 def count_aggs() -> list:
