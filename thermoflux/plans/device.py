@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflux.session import replace_partitions, scratch_path
 from thermoflux.sources import device_json as dj
 from thermoflux.sources.tables import read_table
 
@@ -159,28 +160,28 @@ def _record_count(docs: DataFrame):
             .otherwise(generic)).cast("long")
 
 
-def ingest_device_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct document with its route, whether it parsed, and the rows it yields.
+def ingest_device_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the device lake as tables; returns every distinct document with its route, whether it parsed, and its rows.
 
-    One pass over the documents: each one is parsed once and its record count is read
-    from the sizes of the lists its flattening job would explode.
+    Tables go to ``out_dir``, or to a new folder in the shared directory (see :func:`write_device_lake`). The
+    record count is read from the sizes of the lists that the flattening job of a document explodes.
     """
     docs = lake_documents(spark, data_dir)
+    write_device_lake(docs, out_dir or scratch_path(spark, "device-lake"))
     return docs.select("file_path", "user_id", "date", "name", "kind", F.col("doc").isNotNull().alias("parsed"),
                        _record_count(docs).alias("n_records"))
 
 
-def write_device_lake(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write one table per document kind keyed by user_id and date, the rejected paths, and
+def write_device_lake(docs: DataFrame, out_dir: str) -> None:
+    """Write one table per document kind with user_id and date, the rejected paths, and
     the parsed file names per user and date."""
-    docs = lake_documents(spark, data_dir)
     tables = {"heart_intraday": heart_intraday_rows(docs), "intraday": activity_intraday_rows(docs),
               "heart_daily": heart_daily_rows(docs), "activities": activity_summary_rows(docs),
               "sleep": sleep_rows(docs), "generic": generic_rows(docs)}
-    dates = docs.select("file_path", F.col("date").alias("_date"))
     for kind, rows in tables.items():
-        keyed = rows.join(dates, "file_path").withColumnRenamed("_date", "date") if "date" not in rows.columns else rows
-        keyed.write.mode("overwrite").partitionBy("user_id", "date").parquet(f"{out_dir}/{kind}")
+        dated = rows.withColumn("date", F.split("file_path", "/")[2])
+        (dated.repartitionByRange("date", "user_id").sortWithinPartitions("date", "user_id")
+         .write.mode("overwrite").parquet(f"{out_dir}/{kind}"))
     docs.where(F.col("doc").isNull()).select("file_path", "user_id", "date", "name") \
         .write.mode("overwrite").parquet(f"{out_dir}/rejects")
     docs.where(F.col("doc").isNotNull()).groupBy("user_id", "date").agg(
@@ -254,13 +255,28 @@ def api_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_daily_rows(api_documents(spark, data_dir))
 
 
-def daily_metric_counts(docs: DataFrame) -> DataFrame:
-    intra = api_intraday_rows(docs).select("user_id", "metric", "request_date")
-    daily = api_daily_rows(docs).select("user_id", "metric", "request_date")
-    return intra.unionByName(daily).groupBy("user_id", "metric", "request_date") \
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+LANDED_BY = ["user_id", "metric", "request_date"]
+
+
+def land_documents(files: DataFrame, out_dir: str) -> None:
+    """Parse API documents and replace the day partitions they produce (empty payloads skip)."""
+    docs = dj.documents(files, dj.API_PREFIX).where(F.col("doc").isNotNull()) \
+        .withColumn("request_date", F.try_to_date(F.col("date")))
+    intra = api_intraday_rows(docs).select(*LANDED_BY, F.to_json(F.struct("time", "datetime", "value")).alias("item"))
+    daily = api_daily_rows(docs).select(*LANDED_BY, F.to_json(F.struct("item_no", "item_date", "value")).alias("item"))
+    replace_partitions(intra.unionByName(daily), out_dir, LANDED_BY)
+
 
+def landed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(out_dir).groupBy(*LANDED_BY).agg(F.count(F.lit(1)).alias("n_rows")) \
+        .select("user_id", "metric", F.col("request_date").cast("date"), "n_rows")
 
-def land_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per (subject, metric, request day) of the API payloads, as landed."""
-    return daily_metric_counts(api_documents(spark, data_dir))
+
+def land_daily_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the API payloads per subject, metric and request day; returns the rows of every day in the table.
+
+    A day that runs again is replaced, others stay. The table is ``out_dir``, or a new one in the shared directory.
+    """
+    out_dir = out_dir or scratch_path(spark, "landed-metrics")
+    land_documents(read_table(spark, data_dir, "device_files").dropDuplicates(["file_path"]), out_dir)
+    return landed_counts(spark, out_dir)
