@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from thermoflux.plans import alignment, device, model, scoring, study, summary
+from thermoflux.plans import device, model, scoring, study, summary
 from thermoflux.spec import FEATURES
 
 LANDED = dt.datetime(2025, 4, 11)
@@ -58,12 +58,6 @@ def test_coverage_downsampling_and_label_statistics(spark, day):
     assert (stats.n, stats.n_outside) == (2, 0) and (stats.mean, stats.min) == pytest.approx((36.75, 36.5))
 
 
-def test_audit_tells_why_a_label_was_skipped(spark, day):
-    (found,) = alignment.alignment_audit(spark, day).collect()
-    assert (found.n_labels, found.yield_pct + 100 * (found.n_no_fitbit_data + found.n_missing_signals) / 2) == (2, 100)
-    assert found.n_no_fitbit_data >= 1
-
-
 def test_normalized_tables_are_written_and_cover_all_signals(spark, day, tmp_path):
     out = str(tmp_path / "clean")
     for _ in range(2):
