@@ -1,6 +1,7 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
 An exact set-similarity join on the five-word shingles of each line, in DataFrame operations only.
+The words of a shorter line are its one shingle, so it matches lines of the same words.
 Equal lines are first reduced to their first occurrence. Shingles are ordered by rarity; two
 lines above the threshold share one of their first shingles in that order, and sizes and the number of
 shared ones rule out most others. What remains is gathered into blocks and compared.
@@ -34,10 +35,12 @@ def _once(value: Column) -> Column:
 
 
 def _hashes(docs: DataFrame) -> DataFrame:
-    """Lines of five words or more: place, and hashes of their shingles in the order of the text."""
+    """Lines with a word: place, and hashes of their shingles in the order of the text."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.select("doc_id", "line_no", _once(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words")).where(F.size("words") >= WIDTH)
-    shingles = F.transform(F.sequence(F.lit(0), F.size("words") - WIDTH), lambda i: F.xxhash64(*(F.col("words")[i + k] for k in range(WIDTH))))
+    hashed = lines.select("doc_id", "line_no", _once(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words")).where(F.size("words") > 0)
+    # Places after the last word are null, which a hash passes over.
+    shingles = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - WIDTH, F.lit(0))),
+                           lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WIDTH))))
     return hashed.select(F.struct("doc_id", "line_no").alias("place"), _once(shingles).alias("shingles"))
 
 
@@ -55,7 +58,7 @@ def _common(docs: DataFrame) -> Column:
 
 
 def _shingled(docs: DataFrame, common: Column) -> DataFrame:
-    """Lines of five words or more: place, and the set of shingle keys, rare ones first."""
+    """Lines with a word: place, and the set of shingle keys, rare ones first."""
     slot = lambda x: F.shiftrightunsigned(x, 64 - COUNTER_BITS).cast("int")
     flag = lambda x: F.getbit(common[F.shiftright(slot(x), 6)], slot(x).bitwiseAND(F.lit(63))).cast("bigint")
     key = lambda x: F.shiftleft(flag(x), 62).bitwiseOR(F.shiftrightunsigned(x, 2))
@@ -66,7 +69,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Places of lines to remove: ``doc_id`` and ``line_no`` (from 0).
 
     A line goes if a line before it, by doc_id and position, has shingles with a Jaccard similarity of
-    ``percent`` or more. Lines of fewer than five words stay, as do all lines of rows without an id.
+    ``percent`` or more. Lines without a word stay, as do all lines of rows without an id.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     common = _common(docs)
