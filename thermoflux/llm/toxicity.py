@@ -1,7 +1,7 @@
 """Toxic documents by a learned lexicon, matched with misspellings, and the context of each match.
 
-The lexicon's words and word stems form a trie. Its intersection with Levenshtein automata, which
-allow more edits for longer words, is compiled into one table; every word of a text steps through it.
+The lexicon's words and word stems form tries. Their intersections with Levenshtein automata, which
+allow more edits for longer words, are compiled into tables; every word of a text steps through each.
 Matches between quotation marks count apart from open ones, and so do misspelled ones.
 """
 
@@ -19,6 +19,7 @@ from thermoflux.sources.tables import read_table
 MAX_LEARNED = 20_000
 MAX_TERMS = 400
 MAX_STATES = 30_000
+TOGETHER = 25
 WINDOW = 60
 LIMIT = 0.3
 WORD = np.zeros(256, bool)
@@ -84,11 +85,30 @@ def _explaining(within: dict[tuple[str, bool], set], least: float, most: int) ->
     return chosen
 
 
-def compile_lexicon(terms: list[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte classes, transition table and results (0 no match, 1 as written, 2 misspelled) of a lexicon.
+def compile_lexicon(terms: list[tuple[str, bool]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Automata that together hold all terms with all their edits.
+
+    States grow faster than terms, so neighbours in the alphabet share an automaton only up to a number
+    of terms, and one that still outgrows its bound is halved.
+    """
+    terms = sorted(terms)
+    waiting = [terms[k: k + TOGETHER] for k in range(0, max(len(terms), 1), TOGETHER)]
+    automata = []
+    while waiting:
+        part = waiting.pop()
+        automaton = _automaton(part)
+        if automaton is None:
+            waiting += [part[: len(part) // 2], part[len(part) // 2:]]
+        else:
+            automata.append(automaton)
+    return automata
+
+
+def _automaton(terms: list[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Byte classes, transition table and results (0 no match, 1 as written, 2 misspelled) of some terms.
 
     Words of 5 to 8 bytes may hold one edit, longer ones two, stems none. State 0 is the dead end.
-    Should the table grow beyond its bound, the rest of the states allow no further edits.
+    None if several terms need more states than the bound.
     """
     trie: list[dict[int, int]] = [{}]
     ends: dict[int, tuple[int, bool]] = {}
@@ -129,13 +149,15 @@ def compile_lexicon(terms: list[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarr
     states: dict = {frozenset(): 0, start: 1, final: 2}
     queue, table, results = [start], {0: [0] * (len(letters) + 1), 2: [2] * (len(letters) + 1)}, {0: 0, 1: result(start), 2: 1}
     for places in queue:
+        if len(states) > MAX_STATES and len(terms) > 1:
+            return None
         row = []
         for letter in [None, *letters]:
             after: dict[int, int] = {}
             for node, edits in places:
                 moves = [(child, edits + (byte != letter)) for byte, child in trie[node].items()] + [(node, edits + 1)]
                 for to, cost in moves:
-                    if cost <= reach[to] and (cost == edits or len(states) < MAX_STATES) and after.get(to, 9) > cost:
+                    if cost <= reach[to] and after.get(to, 9) > cost:
                         after[to] = cost
             stem = any(node in ends and ends[node][1] and edits == 0 for node, edits in after.items())
             key = final if stem else close(after)
@@ -148,22 +170,31 @@ def compile_lexicon(terms: list[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarr
     return classes, np.array([table[k] for k in range(len(states))], np.int32), np.array([results[k] for k in range(len(states))], np.int8)
 
 
-def match_counts(data: np.ndarray, offsets: np.ndarray, lexicon: tuple) -> np.ndarray:
-    """Per text, logarithms of 1 + matches: open as written, quoted, misspelled; and matches per word."""
-    classes, table, results = lexicon
-    word = np.concatenate([[False], WORD[data], [False]])
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
-    ends = np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
-    steps = classes[lower_case(data)] if len(data) else np.zeros(0, np.int64)
+def _word_kinds(low: np.ndarray, starts: np.ndarray, ends: np.ndarray, automaton: tuple) -> np.ndarray:
+    """What one automaton finds each word to be."""
+    classes, table, results = automaton
+    steps = classes[low]
     states = np.ones(len(starts), np.int32)
     live, at = np.arange(len(starts)), 0
     while len(live):
         states[live] = table[states[live], steps[starts[live] + at]]
         at += 1
         live = live[(states[live] > 0) & (states[live] != 2) & (starts[live] + at < ends[live])]
-    kinds = results[states]
+    return results[states]
+
+
+def match_counts(data: np.ndarray, offsets: np.ndarray, lexicon: list[tuple]) -> np.ndarray:
+    """Per text, logarithms of 1 + matches: open as written, quoted, misspelled; and matches per word."""
+    word = np.concatenate([[False], WORD[data], [False]])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
+    ends = np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
+    low = lower_case(data) if len(data) else data
+    kinds = np.zeros(len(starts), np.int8)
+    for automaton in lexicon:
+        found = _word_kinds(low, starts, ends, automaton)
+        kinds = np.where((kinds > 0) & (found > 0), np.minimum(kinds, found), kinds | found)
     hits = np.flatnonzero(kinds)
     owner = np.searchsorted(offsets, starts[hits], "right") - 1
     marks = np.concatenate([[0], np.cumsum(QUOTES[data])])
