@@ -1,7 +1,8 @@
 """Toxic documents by a learned lexicon, matched with misspellings, and the context of each match.
 
 The lexicon's words and word stems form tries. Their intersections with Levenshtein automata, which
-allow more edits for longer words, are compiled into tables; every word of a text steps through each.
+allow more edits for longer words and take a swap of neighbours as one, are compiled into tables;
+every word of a text steps through each.
 Matches between quotation marks count apart from open ones, and so do misspelled ones.
 """
 
@@ -39,7 +40,8 @@ def lower_case(data: np.ndarray) -> np.ndarray:
 def learn_lexicon(sample: DataFrame, most: int = MAX_TERMS) -> list[tuple[str, bool]]:
     """Words and stems that mark toxic documents: (text, whether any ending may follow), commonest first.
 
-    A stem is a beginning of four or more letters under which several such words lie.
+    A stem is a beginning of four or more letters under which several such words lie. Words seen under
+    a chosen stem follow as terms of their own, as only whole words are matched with misspellings.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     words = sample.select("doc_id", "label", F.explode(words).alias("word")).where(F.length("word").between(3, 40))
@@ -52,15 +54,20 @@ def learn_lexicon(sample: DataFrame, most: int = MAX_TERMS) -> list[tuple[str, b
         return []
     # Among so many words, some would by chance stand in toxic documents only; the telling ones do so more often.
     least = math.log(20 * seen.count()) / math.log(count / bad)
-    telling = (F.col("bad") >= least) & ((F.col("bad") + 0.5) * (count - bad + 1) > 20 * (F.col("good") + 0.5) * (bad + 1))
+    mostly_bad = (F.col("bad") + 0.5) * (count - bad + 1) > 20 * (F.col("good") + 0.5) * (bad + 1)
     found = (seen.select("word", "bad", F.lit(False).alias("stem"), "good")
              .unionAll(stems.where("forms >= 5").select("word", "bad", F.lit(True), "good"))
-             .where(telling).orderBy(F.desc("bad"), F.desc(F.length("word")), "word", "stem").limit(10 * most))
+             .where((F.col("bad") >= least) & mostly_bad).orderBy(F.desc("bad"), F.desc(F.length("word")), "word", "stem").limit(10 * most))
     ways = F.concat(F.array(F.struct("word", F.lit(False).alias("stem"))),
                     F.transform(beginnings, lambda x: F.struct(x.alias("word"), F.lit(True).alias("stem"))))
     within = (words.where("label = 1").select("doc_id", F.explode(ways).alias("way")).select("doc_id", "way.*")
               .join(F.broadcast(found), ["word", "stem"]).groupBy("word", "stem").agg(F.collect_set("doc_id").alias("docs")).collect())
-    return _explaining({(x.word, x.stem): set(x.docs) for x in within}, least, most)
+    terms = _explaining({(x.word, x.stem): set(x.docs) for x in within}, least, most)
+    chosen = [word for word, stem in terms if stem]
+    if not chosen:
+        return terms
+    under = F.exists(F.lit(chosen), lambda stem: F.startswith(F.col("word"), stem))
+    return terms + [(x.word, False) for x in seen.where((F.col("bad") > 1) & mostly_bad & under).select("word").orderBy("word").collect()]
 
 
 def _explaining(within: dict[tuple[str, bool], set], least: float, most: int) -> list[tuple[str, bool]]:
@@ -125,14 +132,15 @@ def _automaton(terms: list[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarray, n
                 reach.append(0)
             node = trie[node][byte]
             reach[node] = max(reach[node], edits)
-        ends[node] = (edits, stem)
+        most, any_ending = ends.get(node, (0, False))
+        ends[node] = (max(edits, most), stem or any_ending)
     letters = sorted({x for node in trie for x in node})
     classes = np.zeros(256, np.int64)
     classes[letters] = np.arange(1, len(letters) + 1)
 
     def close(places: dict[int, int]) -> frozenset:
         """Add what leaving out letters of the lexicon reaches, and keep the fewest edits per place."""
-        todo = list(places.items())
+        todo = [x for x in places.items() if not isinstance(x[0], tuple)]
         while todo:
             node, edits = todo.pop()
             for child in trie[node].values():
@@ -153,11 +161,15 @@ def _automaton(terms: list[tuple[str, bool]]) -> tuple[np.ndarray, np.ndarray, n
             return None
         row = []
         for letter in [None, *letters]:
-            after: dict[int, int] = {}
+            after: dict = {}
             for node, edits in places:
-                moves = [(child, edits + (byte != letter)) for byte, child in trie[node].items()] + [(node, edits + 1)]
+                if isinstance(node, tuple):  # after the first letter of a swap: where it leads, and the letter it waits for
+                    moves = [(node[0], edits)] if node[1] == letter else []
+                else:
+                    moves = [(child, edits + (byte != letter)) for byte, child in trie[node].items()] + [(node, edits + 1)]
+                    moves += [((trie[child][letter], byte), edits + 1) for byte, child in trie[node].items() if byte != letter and letter in trie[child]]
                 for to, cost in moves:
-                    if cost <= reach[to] and after.get(to, 9) > cost:
+                    if cost <= reach[to[0] if isinstance(to, tuple) else to] and after.get(to, 9) > cost:
                         after[to] = cost
             stem = any(node in ends and ends[node][1] and edits == 0 for node, edits in after.items())
             key = final if stem else close(after)
