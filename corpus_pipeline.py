@@ -16,8 +16,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language: those with no letter, and those between two languages."""
-    found = language.predict_languages(docs, language.fit_languages(docs))
+    """Drop documents without text in a language: those with no letter, and those between two languages.
+
+    Where no document names its language there is none to learn, and only those with no letter go.
+    """
+    model = language.fit_languages(docs)
+    if not model["languages"]:
+        return _without(docs, docs.where(~F.coalesce("text", F.lit("")).rlike(r"\p{L}")))
+    found = language.predict_languages(docs, model)
     return _without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | F.col("ambiguous")))
 
 
