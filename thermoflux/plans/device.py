@@ -256,6 +256,7 @@ def api_daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDED_BY = ["user_id", "metric", "request_date"]
+LANDED_SCHEMA = "item string, user_id string, metric string, request_date date"
 
 
 def land_documents(files: DataFrame, out_dir: str) -> None:
@@ -268,8 +269,8 @@ def land_documents(files: DataFrame, out_dir: str) -> None:
 
 
 def landed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).groupBy(*LANDED_BY).agg(F.count(F.lit(1)).alias("n_rows")) \
-        .select("user_id", "metric", F.col("request_date").cast("date"), "n_rows")
+    return spark.read.schema(LANDED_SCHEMA).parquet(out_dir).groupBy(*LANDED_BY).agg(F.count(F.lit(1)).alias("n_rows")) \
+        .select("user_id", "metric", "request_date", "n_rows")
 
 
 def land_daily_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

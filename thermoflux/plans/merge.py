@@ -20,6 +20,7 @@ from thermoflux.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 KEY = ["user_id", "timestamp"]
+TABLE_SCHEMA = "user_id string, timestamp timestamp, heart_rate double, source_file string, row_no long, landed_at timestamp"
 
 
 def _winners(lines: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def merge_into_table(spark: SparkSession, table_path: str, late_lines: DataFrame
     Only the partitions of subjects present in the late lines are rewritten (dynamic
     partition overwrite); merging the same lines again changes nothing.
     """
-    table = spark.read.parquet(table_path)
+    table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     touched = late_lines.select("user_id").distinct()
     current = table.join(touched, "user_id", "left_semi")
     merged = merge_lines(current, late_lines, cutoff).drop("late", "replaced")

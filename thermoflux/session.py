@@ -79,6 +79,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as Parquet in a new folder of the shared directory and continue from there.
+
+    Later steps read only the columns that they need, and a lost executor costs no earlier step.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -57,14 +57,14 @@ def _unquote_lambda(c: Column) -> Column:
 
 
 def _lines(content: Column, charset: str) -> Column:
-    """Non-blank lines of the decoded file (line ends \\n or \\r\\n).
+    """Non-blank lines of the decoded file (line ends \\n or \\r\\n), without a byte-order mark.
 
     Bytes that are not valid UTF-8 decode to null rather than failing the task, so the
     UTF-8 attempts simply do not fit such a file.
     """
     if charset == "UTF-8":
         content = F.when(F.is_valid_utf8(content), content)
-    text = F.decode(content, charset)
+    text = F.regexp_replace(F.decode(content, charset), "^\ufeff", "")
     return F.filter(F.split(text, r"\r?\n", -1), lambda ln: F.length(ln) > 0)
 
 
@@ -85,7 +85,7 @@ def _qualified(spark: SparkSession, root: str) -> str:
 
 
 def export_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every CSV file under ``root`` with its read method, charset, separator and header.
+    """Every CSV file under ``root`` with its read method, charset, separator and content.
 
     ``source_file`` is the path relative to ``root``; ``landed_at`` the file's
     modification time. A file no attempt fits has a null method.
@@ -93,18 +93,21 @@ def export_files(spark: SparkSession, root: str) -> DataFrame:
     base = _qualified(spark, root)
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", "*.[cC][sS][vV]").load(root))
+    return with_read_choice(raw.select(
+        F.expr(f"substring(path, {len(base) + 2})").alias("source_file"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("length").alias("n_bytes"), "content"))
+
+
+def with_read_choice(files: DataFrame) -> DataFrame:
+    """``files`` (with the bytes of each file as ``content``) and the read that fits each one."""
     content = F.col("content")
     method = None
     for name, charset, sep in ATTEMPTS:
         cond = _fits(content, charset, sep)
         method = F.when(cond, F.lit(name)) if method is None else method.when(cond, F.lit(name))
     method = method.when(F.is_valid_utf8(content), F.lit(LAST_RESORT[0])).otherwise(F.lit(None).cast("string"))
-    files = raw.select(
-        F.expr(f"substring(path, {len(base) + 2})").alias("source_file"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("length").alias("n_bytes"),
-        method.alias("method"),
-        content)
+    files = files.withColumn("method", method)
     by_method = {n: (c, s) for n, c, s in ATTEMPTS + (LAST_RESORT,)}
 
     def pick(field: int) -> Column:
@@ -117,16 +120,18 @@ def export_files(spark: SparkSession, root: str) -> DataFrame:
     return files.withColumn("charset", pick(0)).withColumn("separator", pick(1))
 
 
-def _lines_of(files: DataFrame) -> DataFrame:
+def file_tables(files: DataFrame, keep_unread: bool = False) -> DataFrame:
     """(file columns, header cells, data lines) for the chosen read of every readable file.
 
+    ``keep_unread`` keeps the files that no read fits, with a null header.
+
     One projection over the single file scan: the decode and split of the chosen read are
     picked per row, so each file is read and decoded once.
     """
     charset, sep = F.col("charset"), F.col("separator")
     lines = F.when(charset == "UTF-8", _lines(F.col("content"), "UTF-8")) \
-        .otherwise(_lines(F.col("content"), "ISO-8859-1"))
-    staged = files.where(F.col("method").isNotNull()).withColumn("_lines", lines)
+        .when(charset.isNotNull(), _lines(F.col("content"), "ISO-8859-1"))
+    staged = (files if keep_unread else files.where(F.col("method").isNotNull())).withColumn("_lines", lines)
     head = F.get(F.col("_lines"), 0)
     body = F.slice(F.col("_lines"), 2, 1 << 30)
     header = F.when(sep == "\t", _clean_cells(head, "\t")).otherwise(_clean_cells(head, ","))
@@ -143,7 +148,7 @@ def scan_export_csv(spark: SparkSession, root: str) -> DataFrame:
     header line), row_no, cells. Lines the last resort skips (more cells than the
     header) keep their row number and are left out.
     """
-    per_file = _lines_of(export_files(spark, root))
+    per_file = file_tables(export_files(spark, root))
     lines = per_file.select("source_file", "landed_at", "method", "charset", "separator", "header",
                             F.posexplode("rows").alias("pos", "cells"))
     kept = lines.where(F.size("cells") <= F.size("header"))
@@ -153,7 +158,7 @@ def scan_export_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_report(spark: SparkSession, root: str) -> DataFrame:
     """Per file: the read chosen, the header, and how many lines were read or skipped."""
-    per_file = _lines_of(export_files(spark, root))
+    per_file = file_tables(export_files(spark, root))
     n_header = F.size("header")
     return per_file.select(
         "source_file", "landed_at", "method", "charset", "separator", "header",

@@ -13,6 +13,7 @@ READING_TABLES = {
     "lab_rows": ("source_file", "row_index", "humidity", "ambient_temp", "cbt_celsius", "skin_temperature", "heart_rate"),
     "device_files": ("file_path", "content"),
     "score_requests": ("request_id", "received_at", "body"),
+    "raw_files": ("file_path", "landed_at", "content"),
 }
 
 
