@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from thermoflux.llm.written import numbered, written
+from thermoflux.llm.ranks import numbered
+from thermoflux.session import written
 
 FANOUT = 2
 LEVELS = 12

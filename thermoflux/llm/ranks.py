@@ -1,4 +1,4 @@
-"""Intermediate tables of the corpus operators, and row numbers that no single task has to count."""
+"""Row numbers that no single task has to count."""
 
 from __future__ import annotations
 
@@ -7,17 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflux.session import scratch_path
-
-
-def written(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` as Parquet in a new folder of the shared directory and read them from there.
-
-    Later steps read only the columns that they need, and a lost executor costs no earlier step.
-    """
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from thermoflux.session import written
 
 
 def numbered(rows: DataFrame, group: str, order: Sequence[str | Column]) -> DataFrame:
