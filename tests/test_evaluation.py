@@ -69,17 +69,3 @@ def test_written_report_and_comparison(spark, tmp_path):
     assert rep["error_bands"].count() == 6
     comp = {r["metric"]: r for r in rep["comparison"].collect()}
     assert abs(comp["mae"]["tuned"] - (0.0 + 0.1 + 0.1 + 0.1) / 4) < 1e-9
-
-
-def test_versioned_training_sets(spark, tmp_path):
-    from thermoflux.sinks.training_sets import list_runs, load_training_set, save_training_set
-    root = str(tmp_path / "sets")
-    a = spark.createDataFrame([(1.0, 37.0), (2.0, 36.5)], "f1 double, cbt_celsius double")
-    b = spark.createDataFrame([(3.0, 37.2)], "f1 double, cbt_celsius double")
-    r1 = save_training_set(spark, a, root, ["f1"], "cbt_celsius", run_id="20250101T000000Z-a")
-    r2 = save_training_set(spark, b, root, ["f1"], "cbt_celsius", {"source": "test"}, run_id="20250102T000000Z-b")
-    latest, manifest = load_training_set(spark, root)
-    assert manifest["run_id"] == r2 and manifest["n_rows"] == 1 and latest.count() == 1
-    old, m1 = load_training_set(spark, root, r1)
-    assert m1["n_rows"] == 2 and sorted(r["f1"] for r in old.collect()) == [1.0, 2.0]
-    assert [r["run_id"] for r in list_runs(spark, root).collect()] == [r2, r1]

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from thermoflux.functions.numbers import nan_to_null
 from thermoflux.operators import arraystats as A
 from thermoflux.operators.series import (dense_position, nearest_valid, running_sum, with_history_blocks)
+from thermoflux.session import scratch_path
+from thermoflux.sources import lab_csv
 from thermoflux.sources.tables import read_table
 from thermoflux.spec import DEFAULT_SPEC, FeatureSpec
 
@@ -56,6 +58,16 @@ def load_lab(raw: DataFrame) -> DataFrame:
         "source_file", "row_index", "position", *LAB_COLUMNS)
 
 
+def load_lab_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Chamber sheets from the landed raw files as five ordered numeric columns.
+
+    Sheets that lack a column, or have several headers for one, are left out and written to ``rejected`` in ``out_dir`` or a new shared folder.
+    """
+    sheets = lab_csv.lab_sheets(read_table(spark, data_dir, "raw_files"))
+    lab_csv.rejected_sheets(sheets).write.mode("overwrite").parquet(f"{out_dir or scratch_path(spark, 'lab-csv')}/rejected")
+    return lab_csv.sheet_rows(sheets)
+
+
 def load_lab_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered climate-chamber sheets as five numeric columns per row."""
     return load_lab(read_table(spark, data_dir, "lab_rows"))

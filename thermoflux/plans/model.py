@@ -21,10 +21,10 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import PCA, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflux.operators import evaluation as ev
@@ -32,6 +32,7 @@ from thermoflux.plans import alignment, lab
 from thermoflux.session import materialize, shared_dir
 from thermoflux.sinks import bundle as bundles
 from thermoflux.sinks.bundle import Bundle
+from thermoflux.sinks.report import write_evaluation_report
 from thermoflux.sources.tables import table_path
 from thermoflux.spec import DEFAULT_SPEC, FEATURES, LABEL_LOOKBACK_MINUTES
 
@@ -83,16 +84,22 @@ def with_split(df: DataFrame) -> DataFrame:
                                          "test").otherwise("train"))
 
 
-def lab_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = lab.prepare_lab_training_set(spark, data_dir)
+def keyed_lab_samples(s: DataFrame) -> DataFrame:
     key = F.concat(F.col("source_file"), F.lit(":"), F.col("row_index").cast("string"))
-    return materialize(with_split(s.withColumn("row_key", key)))
+    return with_split(s.withColumn("row_key", key))
 
 
-def study_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = alignment.prepare_study_training_set(spark, data_dir)
+def keyed_study_samples(s: DataFrame) -> DataFrame:
     key = F.concat(F.col("user_id"), F.lit("|"), F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    return materialize(with_split(s.withColumn("row_key", key)))
+    return with_split(s.withColumn("row_key", key))
+
+
+def lab_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(keyed_lab_samples(lab.prepare_lab_training_set(spark, data_dir)))
+
+
+def study_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(keyed_study_samples(alignment.prepare_study_training_set(spark, data_dir)))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,17 +170,15 @@ def _assembler(features: list[str]) -> VectorAssembler:
 FIT_ROWS_PER_PARTITION = 200_000
 
 
-def fit_partitions(spark: SparkSession, n_rows: int) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_rows // FIT_ROWS_PER_PARTITION)))
-
-
 def fit_boosted(train: DataFrame, settings: BoostSettings, label: str = LABEL, weight: str | None = None,
                 features: list[str] = FEATURES):
-    """Fit assembler + GBT on (already filled) rows; the rows are cached for the iterations,
-    in partitions sized by row count."""
+    """Fit assembler + GBT on (already filled) rows; the rows are cached for the iterations.
+
+    Partitions follow from the rows alone, and so do the rows sampled for each tree: every cluster fits the same model.
+    """
     cols = features + [label] + ([weight] if weight else [])
     data = train.select(*cols)
-    data = data.repartition(fit_partitions(train.sparkSession, data.count())).cache()
+    data = data.repartition(-(-data.count() // FIT_ROWS_PER_PARTITION) or 1, F.xxhash64(*cols)).sortWithinPartitions(*cols).cache()
     try:
         model = Pipeline(stages=[_assembler(features), settings.regressor(label, weight)]).fit(data)
     finally:
@@ -188,8 +193,8 @@ def _data_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> s
     for n in names:
         p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, n))
         fs = p.getFileSystem(conf)
-        st = fs.getFileStatus(p)
-        parts.append(f"{n}:{st.getLen()}:{st.getModificationTime()}")
+        size = fs.getContentSummary(p)
+        parts.append(f"{n}:{size.getFileCount()}:{size.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -241,10 +246,13 @@ def split_metrics(scored: DataFrame, pred: str = "prediction", with_mape: bool =
         F.col("group").alias("split"), *cols)
 
 
-def train_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the base regressor on lab samples, save the bundle, and report train / test metrics."""
-    b, samples = train_base(spark, data_dir, BASE, base_bundle_path(spark, data_dir))
-    return split_metrics(score(b, samples), with_mape=True)
+def train_base_model(spark: SparkSession, data_dir: str, settings: BoostSettings = BASE) -> DataFrame:
+    """Train the base regressor on lab samples and save its bundle, its metrics per split and its top features; returns the metrics."""
+    path = base_bundle_path(spark, data_dir, settings)
+    b, samples = train_base(spark, data_dir, settings, path)
+    split_metrics(score(b, samples), with_mape=True).coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
+    top_features(spark, b).coalesce(1).write.mode("overwrite").parquet(f"{path}/top_features")
+    return spark.read.parquet(f"{path}/metrics")
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,14 +262,16 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(b, s).select("user_id", "timestamp", LABEL, "prediction")
 
 
-def top_feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most important features of the base model (ties by name)."""
-    b = base_model(spark, data_dir)
-    imp = b.model.stages[-1].featureImportances.toArray().tolist()
-    rows = spark.createDataFrame(list(zip(b.features, [float(x) for x in imp])), "feature string, importance double")
-    ranked = rows.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(k)
-    order = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "importance")
+def top_features(spark: SparkSession, b: Bundle, k: int = 20) -> DataFrame:
+    """The ``k`` most important features of a boosted model (ties by name)."""
+    importances = b.model.stages[-1].featureImportances.toArray().tolist()
+    best = sorted(zip(b.features, importances, strict=True), key=lambda x: (-x[1], x[0]))[:k]
+    return spark.createDataFrame([(rank, *x) for rank, x in enumerate(best, 1)], "rank int, feature string, importance double")
+
+
+def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most important features of the base model."""
+    return top_features(spark, base_model(spark, data_dir))
 
 
 # --------------------------------------------------------------- validation
@@ -331,42 +341,75 @@ def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return recency_weight(train).select("user_id", "timestamp", "weight")
 
 
-def _finetune(spark: SparkSession, data_dir: str, settings: BoostSettings, weighted: bool) -> DataFrame:
-    base = base_model(spark, data_dir)
-    samples = score(base, study_samples(spark, data_dir), "base_pred").withColumn(
-        "residual", F.col(LABEL) - F.col("base_pred"))
-    train = samples.where(F.col("split") == "train")
+def tuned_pipeline(base: PipelineModel, residual: PipelineModel, share: float) -> PipelineModel:
+    """One model that predicts temperatures: the base prediction plus ``share`` of the predicted residual.
+
+    Its parts are ordinary Spark ML stages, so that it is saved and loaded like any other pipeline.
+    """
+    assembler, trees = base.stages
+    return PipelineModel([
+        assembler,
+        trees.copy().setPredictionCol("base_prediction"),
+        residual.stages[-1].copy().setPredictionCol("predicted_residual"),
+        SQLTransformer(statement=f"SELECT *, base_prediction + {share!r}D * predicted_residual AS prediction FROM __THIS__")])
+
+
+def tuned_bundle_path(spark: SparkSession, data_dir: str, weighted: bool = False, base: BoostSettings = BASE) -> str:
+    study = _data_fingerprint(spark, data_dir, ["hr_readings", "skin_readings", "env_readings", "cbt_readings"])
+    return f"{base_bundle_path(spark, data_dir, base)}-tuned-{study}{'-recency' if weighted else ''}"
+
+
+def finetune(spark: SparkSession, data_dir: str, settings: BoostSettings, weighted: bool, base_settings: BoostSettings = BASE) -> DataFrame:
+    """Fit, save and assess a tuned model; returns the metrics of base and tuned per split.
+
+    The bundle's metadata nests those of the base model and records how MAE and R² change per split. A report beside
+    the model compares both on the test rows.
+    """
+    base = base_model(spark, data_dir, base_settings)
+    samples = study_samples(spark, data_dir)
+    train = score(base, samples.where(F.col("split") == "train"), "base_prediction").withColumn("residual", F.col(LABEL) - F.col("base_prediction"))
     if weighted:
         train = recency_weight(train)
-    filled = apply_fill(train, base.fill_values)
-    resid = fit_boosted(filled, settings, label="residual", weight="weight" if weighted else None)
-    k = shrink(settings)
-    tuned = resid.transform(apply_fill(samples, base.fill_values)).withColumn(
-        "tuned_pred", F.col("base_pred") + F.lit(k) * F.col("prediction"))
-    meta = dict(base.metadata, finetune=asdict(settings), shrink=k, weighted=weighted)
-    Bundle(resid, base.features, base.fill_values, {"base": base.metadata, **meta}).save(
-        spark, f"{shared_dir(spark)}/thermoflux-models/tuned-{'w' if weighted else 'p'}-"
-               f"{base_bundle_path(spark, data_dir).rsplit('-', 1)[-1]}")
-    base_m = split_metrics(tuned, "base_pred").withColumn("model", F.lit("base"))
-    tuned_m = split_metrics(tuned, "tuned_pred").withColumn("model", F.lit("tuned"))
-    return base_m.unionByName(tuned_m).select("model", "split", "n_rows", "mae", "rmse", "r2")
+    residual = fit_boosted(apply_fill(train, base.fill_values), settings, label="residual", weight="weight" if weighted else None)
+    share = shrink(settings)
+    tuned = Bundle(tuned_pipeline(base.model, residual, share), base.features, base.fill_values)
+    scored = materialize(score(tuned, samples).select("split", LABEL, "base_prediction", "prediction"))
+    rows = [split_metrics(scored, column).withColumn("model", F.lit(model)) for model, column in (("base", "base_prediction"), ("tuned", "prediction"))]
+    metrics = materialize(rows[0].unionByName(rows[1]).select("model", "split", "n_rows", "mae", "rmse", "r2"))
+    found = {(x.model, x.split): x for x in metrics.collect()}
+    change = {split: {name: found["tuned", split][name] - found["base", split][name] for name in ("mae", "r2") if found["base", split][name] is not None}
+              for model, split in found if model == "tuned"}
+    tuned.metadata = {"base": base.metadata, "finetune": asdict(settings), "shrink": share, "weighted": weighted, "tuned_minus_base": change}
+    path = tuned_bundle_path(spark, data_dir, weighted, base_settings)
+    tuned.save(spark, path)
+    write_evaluation_report(spark, scored.where(F.col("split") == "test"), f"{path}/report", tuned.metadata, LABEL, "base_prediction", "prediction")
+    return metrics
 
 
 def finetune_on_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the lab model to the study subjects by boosting its residuals (50 rounds at 0.01)."""
-    return _finetune(spark, data_dir, FINETUNE, weighted=False)
+    return finetune(spark, data_dir, FINETUNE, weighted=False)
 
 
 def finetune_recency_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual fine-tune with 100 rounds at 0.01 and recency sample weights."""
-    return _finetune(spark, data_dir, FINETUNE_WEIGHTED, weighted=True)
+    return finetune(spark, data_dir, FINETUNE_WEIGHTED, weighted=True)
+
+
+def score_with_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every study sample scored by the saved tuned model, beside the base model; tunes first if none is saved."""
+    path = tuned_bundle_path(spark, data_dir)
+    if not bundles.exists(spark, path):
+        finetune(spark, data_dir, FINETUNE, weighted=False)
+    scored = score(Bundle.load(spark, path), study_samples(spark, data_dir))
+    return scored.select("row_key", "split", LABEL, "base_prediction", F.col("prediction").alias("tuned_prediction"))
 
 
 # ---------------------------------------------------------------------- PCA
-def cohort_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = lab_samples(spark, data_dir).select(F.lit("lab").alias("dataset"), "row_key", *FEATURES)
-    b = study_samples(spark, data_dir).select(F.lit("study").alias("dataset"), "row_key", *FEATURES)
-    return a.unionByName(b)
+def cohort_union(lab_rows: DataFrame, study_rows: DataFrame) -> DataFrame:
+    """Lab and study samples stacked, each with ``dataset``, its features and its label."""
+    parts = [rows.select(F.lit(name).alias("dataset"), "row_key", *FEATURES, LABEL) for name, rows in (("lab", lab_rows), ("study", study_rows))]
+    return parts[0].unionByName(parts[1])
 
 
 def cohort_pca(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +421,7 @@ def cohort_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     so its largest-magnitude entry is positive, and the projection is a column
     expression over the centred features.
     """
-    rows = cohort_union(spark, data_dir)
+    rows = cohort_union(lab_samples(spark, data_dir), study_samples(spark, data_dir))
     means = rows.agg(*[F.avg(c).alias(c) for c in FEATURES]).first().asDict()
     means = {c: (float(v) if v is not None else 0.0) for c, v in means.items()}
     centred = rows.select("dataset", "row_key",

@@ -1,9 +1,8 @@
-"""Versioned training sets: each preparation run writes a new folder and moves ``latest``.
+"""Versioned training sets: every publication is a new folder, and nothing that is published changes.
 
-Layout under a root folder: ``<run_id>/samples`` (Parquet), ``<run_id>/manifest`` (one
-JSON document: feature columns, label, row count, the caller's metadata) and
-``latest`` (a text file naming the newest run). Runs are never overwritten, so a model
-can always be traced to the exact rows it was fitted on.
+Layout under a root folder: ``<version>/<name>`` (Parquet) for each set and ``<version>/manifest`` (one JSON document). The
+manifest is written last. A version counts only once it has one, so readers never see part of a publication, and the
+newest version is the one with the greatest name, which begins with the time.
 """
 
 from __future__ import annotations
@@ -14,36 +13,41 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:8]
+def new_version() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def save_training_set(spark: SparkSession, samples: DataFrame, root: str, features: list[str], label: str,
-                      metadata: dict | None = None, run_id: str | None = None) -> str:
-    """Write ``samples`` as a new run under ``root`` and point ``latest`` at it; returns the run id."""
-    run = run_id or new_run_id()
-    base = f"{root.rstrip('/')}/{run}"
-    samples.write.mode("errorifexists").parquet(f"{base}/samples")
-    n = spark.read.parquet(f"{base}/samples").count()
-    manifest = {"run_id": run, "features": list(features), "label": label, "n_rows": n, "metadata": metadata or {}}
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True, default=str),)], "manifest string") \
-        .coalesce(1).write.mode("errorifexists").text(f"{base}/manifest")
-    spark.createDataFrame([(run,)], "run_id string").coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/latest")
-    return run
+def publish(sets: dict[str, DataFrame], root: str, metadata: dict, version: str | None = None) -> str:
+    """Write several sets as one new version under ``root``; returns its name.
 
+    The manifest holds ``metadata`` and each set's schema, with which it is read back. Raises if the version exists.
+    """
+    version = version or new_version()
+    base = f"{root.rstrip('/')}/{version}"
+    for name, rows in sets.items():
+        rows.write.mode("errorifexists").parquet(f"{base}/{name}")
+    spark = next(iter(sets.values())).sparkSession
+    manifest = {"version": version, "sets": {name: rows.schema.jsonValue() for name, rows in sets.items()}, "metadata": metadata}
+    text = json.dumps(manifest, sort_keys=True, default=str)
+    spark.createDataFrame([(text,)], "manifest string").coalesce(1).write.mode("errorifexists").text(f"{base}/manifest")
+    return version
 
-def load_training_set(spark: SparkSession, root: str, run_id: str | None = None) -> tuple[DataFrame, dict]:
-    """The samples and manifest of ``run_id`` (the latest run when not given)."""
-    run = run_id or spark.read.text(f"{root.rstrip('/')}/latest").first()[0]
-    base = f"{root.rstrip('/')}/{run}"
-    manifest = json.loads(spark.read.text(f"{base}/manifest").first()[0])
-    return spark.read.parquet(f"{base}/samples"), manifest
 
+def versions(spark: SparkSession, root: str) -> DataFrame:
+    """``version`` and ``manifest`` of everything published under ``root``, newest first."""
+    found = spark.read.schema("manifest string").text(f"{root.rstrip('/')}/*/manifest")
+    return found.select(F.get_json_object("manifest", "$.version").alias("version"), "manifest").orderBy(F.desc("version"))
 
-def list_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Every run under ``root`` with its row count and label, newest first."""
-    manifests = spark.read.text(f"{root.rstrip('/')}/*/manifest")
-    parsed = manifests.select(F.from_json("value", "run_id string, label string, n_rows long").alias("m"))
-    return parsed.select("m.*").orderBy(F.col("run_id").desc())
+
+def load(spark: SparkSession, root: str, version: str | None = None) -> tuple[dict[str, DataFrame], dict]:
+    """The sets and the metadata of a version, or of the newest one."""
+    found = versions(spark, root)
+    row = (found if version is None else found.where(F.col("version") == version)).first()
+    if row is None:
+        raise ValueError(f"no published training sets {version or ''} under {root}")
+    manifest = json.loads(row.manifest)
+    base = f"{root.rstrip('/')}/{row.version}"
+    return {name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{base}/{name}") for name, schema in manifest["sets"].items()}, manifest["metadata"]
