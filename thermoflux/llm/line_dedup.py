@@ -1,10 +1,9 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join on the five-word shingles of each line, in DataFrame operations only.
-The words of a shorter line are its one shingle, so it matches lines of the same words.
-Equal lines are first reduced to their first occurrence. Shingles are ordered by rarity; two
-lines above the threshold share one of their first shingles in that order, and sizes and the number of
-shared ones rule out most others. What remains is gathered into blocks and compared.
+An exact set-similarity join on the words of each line, in DataFrame operations only. Lines of the same words are
+reduced to their first occurrence. The words of the others are ordered by rarity, so that two lines above the threshold share
+one of their first words in that order. Lengths, the place of the shared word and parity bitmaps rule out
+nearly all pairs that meet there; the rest is verified on whole lines, and the later line of a match goes.
 """
 
 from __future__ import annotations
@@ -13,15 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflux.llm.components import connected_components
-from thermoflux.llm.ngram_join import similar_candidates
-from thermoflux.session import materialize
+from thermoflux.session import written
 from thermoflux.sources.tables import read_table
 
-WIDTH = 5
 PERCENT = 80
-COUNTER_BITS = 17
-PAGE = 32
+COUNTER_BITS = 19
+PLACE = ("doc_id", "version", "line_no")
+SET = ("set_a", "set_b")
 
 
 def _words(line: Column) -> Column:
@@ -30,78 +27,87 @@ def _words(line: Column) -> Column:
 
 
 def _once(value: Column) -> Column:
-    """``value``, computed once per row: what a generator gives is not copied into filters further down."""
+    """``value``, computed once per row: what a generator gives is not copied into expressions further down."""
     return F.explode(F.array(value))
 
 
-def _hashes(docs: DataFrame) -> DataFrame:
-    """Lines with a word: place, and hashes of their shingles in the order of the text."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.select("doc_id", "line_no", _once(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words")).where(F.size("words") > 0)
-    # Places after the last word are null, which a hash passes over.
-    shingles = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - WIDTH, F.lit(0))),
-                           lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WIDTH))))
-    return hashed.select(F.struct("doc_id", "line_no").alias("place"), _once(shingles).alias("shingles"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with its place. Rows of one id but other text are told apart by a hash of the text."""
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _common(docs: DataFrame) -> Column:
-    """Bits of a fixed number of counters, set for those that hold a common shingle.
+def _rarity(docs: DataFrame) -> Column:
+    """How common the words of each of a fixed number of counters are, as powers of two up to 15.
 
-    Most counters hold only rare shingles; one that lies far above the usual count holds a common one.
+    Only the order of words depends on it, which decides how many lines meet, but not which match.
     """
-    slots = _hashes(docs).select(F.explode("shingles").alias("x")).groupBy(F.shiftrightunsigned("x", 64 - COUNTER_BITS).alias("slot")).count().toArrow()
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
-    usual = np.median(counts)
-    bits = np.packbits(counts > usual + 4 * np.sqrt(usual + 1), bitorder="little").view(np.int64)
-    return F.split(F.lit(",".join(map(str, bits.tolist()))), ",").cast("array<bigint>")
-
-
-def _shingled(docs: DataFrame, common: Column) -> DataFrame:
-    """Lines with a word: place, and the set of shingle keys, rare ones first."""
-    slot = lambda x: F.shiftrightunsigned(x, 64 - COUNTER_BITS).cast("int")
-    flag = lambda x: F.getbit(common[F.shiftright(slot(x), 6)], slot(x).bitwiseAND(F.lit(63))).cast("bigint")
-    key = lambda x: F.shiftleft(flag(x), 62).bitwiseOR(F.shiftrightunsigned(x, 2))
-    return _hashes(docs).select("place", _once(F.sort_array(F.array_distinct(F.transform("shingles", key)))).alias("keys"))
+    words = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(_words(F.col("line"))).alias("word"))
+    slots = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - COUNTER_BITS).alias("slot")).count().toArrow()
+    classes = np.zeros(1 << COUNTER_BITS, np.int64)
+    classes[slots["slot"].to_numpy()] = np.minimum(np.log2(slots["count"].to_numpy()), 15)
+    return F.split(F.lit(",".join(map(str, classes.tolist()))), ",").cast("array<bigint>")
+
+
+def _sets(docs: DataFrame, percent: int) -> DataFrame:
+    """Lines with a word: place, identity and size of the word set, two bitmaps of it, and its rarest words as ``prefix``."""
+    classes = _rarity(docs)
+    hashes = _lines(docs).select(*PLACE, _once(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words")).where(F.size("words") > 0)
+    key = lambda x: F.shiftleft(F.get(classes, F.shiftrightunsigned(x, 64 - COUNTER_BITS).cast("int")), 59).bitwiseOR(F.shiftrightunsigned(x, 5))
+    keys = hashes.select(*PLACE, _once(F.sort_array(F.array_distinct(F.transform("words", key)))).alias("keys"))
+    size = F.size("keys")
+    mark = lambda shift: F.aggregate("keys", F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(_bit(F.shiftright(x, shift))))
+    return keys.select(*PLACE, F.xxhash64("keys").alias("set_a"), F.xxhash64(F.lit(1), "keys").alias("set_b"), size.alias("n"), mark(0).alias("mark_a"), mark(6).alias("mark_b"),
+                       F.slice("keys", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"))
+
+
+def _bit(x: Column) -> Column:
+    """A number with the one bit set that the last six bits of ``x`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
+
+
+def _possible(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a rare word and that nothing but a comparison can rule out, as ``a`` and ``b``."""
+    rows = sets.dropDuplicates(SET).select(F.col("set_a").alias("id"), "n", "mark_a", "mark_b", F.posexplode("prefix").alias("at", "key"))
+    x, y = rows.alias("x"), rows.alias("y")
+    total = F.col("x.n") + F.col("y.n")
+    long_enough = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
+    # Of the first word that two lines share, all that follows may be shared at most.
+    enough_left = (100 + percent) * F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= percent * total
+    apart = sum(F.bit_count(F.col(f"x.{mark}").bitwiseXOR(F.col(f"y.{mark}"))) for mark in ("mark_a", "mark_b"))
+    # Each word that only one line has flips a bit of both bitmaps, unless another one flips it back.
+    near = (100 + percent) * apart <= 2 * (100 - percent) * total
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & long_enough & enough_left & near)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
+def _later_sets(docs: DataFrame, first: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Sets with a similar one that occurs earlier, by comparison of their whole lines."""
+    asked = written(pairs.select(F.explode(F.array("a", "b")).alias("set_a")).distinct().join(first, "set_a").select(*SET, "first.*"), "compared-lines")
+    members = docs.join(asked.select("doc_id").distinct(), "doc_id", "left_semi")
+    lines = _lines(members).join(asked, list(PLACE))
+    lines = written(lines.select(*SET, F.struct(*PLACE).alias("place"), F.array_distinct(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words")), "compared-words")
+    side = lambda name: lines.select(F.col("set_a").alias(name), F.struct(*SET, "place", "words").alias(f"{name}_line"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    shared = F.size(F.array_intersect("a_line.words", "b_line.words"))
+    similar = (100 + percent) * shared >= percent * (F.size("a_line.words") + F.size("b_line.words"))
+    later = F.when(F.col("a_line.place") > F.col("b_line.place"), F.col("a_line")).otherwise(F.col("b_line"))
+    return both.where(similar).select(later.alias("later")).select("later.set_a", "later.set_b").distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Places of lines to remove: ``doc_id`` and ``line_no`` (from 0).
+    """Places of lines to remove: ``doc_id``, ``version`` (a hash of the text) and ``line_no`` (from 0).
 
-    A line goes if a line before it, by doc_id and position, has shingles with a Jaccard similarity of
-    ``percent`` or more. Lines without a word stay, as do all lines of rows without an id.
+    A line goes if the words of a line before it, by doc_id and position, have a Jaccard similarity of ``percent`` or more with its
+    own. Lines without a word stay, as do all lines of rows without an id. Rows of equal id stand in the order of
+    their versions; those of equal text too count as one, so that the same lines go from each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    common = _common(docs)
-    size = F.size("keys")
-    prefix = F.slice("keys", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    lines = materialize(_shingled(docs, common).select("place", F.xxhash64("keys").alias("set_a"), F.xxhash64(F.lit(1), "keys").alias("set_b"),
-                                                       size.cast("long").alias("n"), prefix.alias("prefix")))
-    sets = lines.groupBy("set_a", "set_b").agg(F.count("*").alias("times"), F.min(F.struct("place", "n", "prefix")).alias("first"))
-    rare = sets.select(F.col("first.place").alias("doc_id"), "first.n", F.element_at("first.prefix", -1).alias("last"), F.explode("first.prefix").alias("key"))
-    blocks = connected_components(similar_candidates(rare, percent))
-    blocks = blocks.select(F.col("node").alias("place"), F.col("component").alias("block"))
-    blocks = materialize(blocks.unionAll(blocks.select(F.col("block").alias("place"), "block").distinct()))
-    members = docs.join(blocks.select("place.doc_id").distinct(), "doc_id", "left_semi")
-    members = materialize(_shingled(members, common).join(blocks, "place"))
-    later = _later_matches(members, percent).withColumn("gone", F.lit(True))
-    marked = (sets.select("set_a", "set_b", "times", F.col("first.place").alias("first")).join(later, F.col("first") == later.place, "left")
-              .where("gone or times > 1").select("set_a", "set_b", "first", "gone"))
-    found = lines.select("place", "set_a", "set_b").join(marked, ["set_a", "set_b"])
-    return found.where("gone or place != first").select("place.*")
-
-
-def _later_matches(members: DataFrame, percent: int) -> DataFrame:
-    """Members of a block with an earlier similar member; each meets the others in pages of bounded length."""
-    pages = members.groupBy("block").agg(F.ceil(F.count("*") / PAGE).alias("pages"))
-    paged = members.join(pages, "block").withColumn("page", F.pmod(F.xxhash64("place"), F.col("pages")))
-    pages = (paged.groupBy("block", "page").agg(F.collect_list(F.struct("place", "keys")).alias("others"), F.min("place").alias("least"))
-             .drop("page"))
-    both = lambda x: F.size(F.array_intersect(x["keys"], F.col("keys")))
-    total = lambda x: F.size(x["keys"]) + F.size("keys")
-    fits = lambda x: F.least(F.size(x["keys"]), F.size("keys")) * 100 >= F.greatest(F.size(x["keys"]), F.size("keys")) * percent
-    similar = lambda x: (x.place < F.col("place")) & fits(x) & (both(x) * (100 + percent) >= percent * total(x))
-    return members.join(pages, "block").where(F.col("least") < F.col("place")).where(F.exists("others", similar)).select("place").distinct()
+    sets = written(_sets(docs, percent), "line-sets")
+    first = sets.groupBy(*SET).agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"))
+    pairs = written(_possible(sets, percent), "line-pairs")
+    later = _later_sets(docs, first.select(*SET, "first"), pairs, percent).withColumn("gone", F.lit(True))
+    marked = first.join(later, list(SET), "left").where("gone or first != last").select(*SET, "first", "gone")
+    return sets.select(*PLACE, *SET).join(marked, list(SET)).where(F.col("gone") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -110,12 +116,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Every row and column stays; null texts stay null, and a text may become empty. The first of
     several like lines stays where it is.
     """
-    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("__gone"))
-    gone = gone.withColumnRenamed("doc_id", "__id")
-    joined = docs.join(gone, F.col("doc_id").cast("long") == F.col("__id"), "left")
+    gone = repeated_lines(docs, percent).groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("__gone"))
+    gone = gone.withColumnsRenamed({"doc_id": "__id", "version": "__version"})
+    joined = docs.join(gone, (F.col("doc_id").cast("long") == F.col("__id")) & (F.xxhash64("text") == F.col("__version")), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("__gone", at))
     text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumns({"text": text, "lines_removed": F.coalesce(F.size("__gone"), F.lit(0))}).drop("__id", "__gone")
+    return joined.withColumns({"text": text, "lines_removed": F.coalesce(F.size("__gone"), F.lit(0))}).drop("__id", "__version", "__gone")
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
