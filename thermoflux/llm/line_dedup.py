@@ -8,11 +8,13 @@ nearly all pairs that meet there; the rest is verified on whole lines, and the l
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflux.session import written
+from thermoflux.session import release_shuffles, written
 from thermoflux.sources.tables import read_table
 
 PERCENT = 80
@@ -23,7 +25,9 @@ SET = ("set_a", "set_b")
 
 def _words(line: Column) -> Column:
     """Words of a line between white space, as written."""
-    return F.array_remove(F.split(F.translate(line, "\t\x0b\f\r", "    "), " "), "")
+    other = ["\t", "\x0b", "\f", "\r"]
+    spaced = F.when(reduce(Column.__or__, (line.contains(x) for x in other)), F.translate(line, "".join(other), "    ")).otherwise(line)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _once(value: Column) -> Column:
@@ -57,7 +61,7 @@ def _sets(docs: DataFrame, percent: int) -> DataFrame:
     size = F.size("keys")
     mark = lambda shift: F.aggregate("keys", F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(_bit(F.shiftright(x, shift))))
     return keys.select(*PLACE, F.xxhash64("keys").alias("set_a"), F.xxhash64(F.lit(1), "keys").alias("set_b"), size.alias("n"), mark(0).alias("mark_a"), mark(6).alias("mark_b"),
-                       F.slice("keys", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"))
+                       F.transform(F.slice("keys", 1, size - F.ceil(size * percent / 100).cast("int") + 1), lambda x: x.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("prefix"))
 
 
 def _bit(x: Column) -> Column:
@@ -67,7 +71,7 @@ def _bit(x: Column) -> Column:
 
 def _possible(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a rare word and that nothing but a comparison can rule out, as ``a`` and ``b``."""
-    rows = sets.dropDuplicates(SET).select(F.col("set_a").alias("id"), "n", "mark_a", "mark_b", F.posexplode("prefix").alias("at", "key"))
+    rows = sets.select(F.col("set_a").alias("id"), "n", "mark_a", "mark_b", F.posexplode("prefix").alias("at", "key"))
     x, y = rows.alias("x"), rows.alias("y")
     total = F.col("x.n") + F.col("y.n")
     long_enough = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
@@ -103,8 +107,12 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sets = written(_sets(docs, percent), "line-sets")
-    first = sets.groupBy(*SET).agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"))
-    pairs = written(_possible(sets, percent), "line-pairs")
+    details = F.struct("n", "mark_a", "mark_b", "prefix")
+    first = sets.groupBy(*SET).agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"), F.min(details).alias("x"))
+    first = written(first.select(*SET, "first", "last", "x.*"), "distinct-lines")
+    release_shuffles(docs.sparkSession)
+    pairs = written(_possible(first, percent), "line-pairs")
+    release_shuffles(docs.sparkSession)
     later = _later_sets(docs, first.select(*SET, "first"), pairs, percent).withColumn("gone", F.lit(True))
     marked = first.join(later, list(SET), "left").where("gone or first != last").select(*SET, "first", "gone")
     return sets.select(*PLACE, *SET).join(marked, list(SET)).where(F.col("gone") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
