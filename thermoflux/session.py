@@ -5,7 +5,8 @@ from __future__ import annotations
 import gc
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +91,26 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Intermediate tables that a job needs only while it runs.
+
+    Gives a function that writes a table and continues from it, as :func:`written` does. The new folder that holds them all is deleted at the end.
+    """
+    folder = scratch_path(spark, name)
+
+    def write(rows: DataFrame, label: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{label}")
+        release_shuffles(spark)
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{label}")
+
+    try:
+        yield write
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let the shuffle files of finished steps be deleted before a job's next large step.
 
