@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflux.session import release_shuffles, written
+from thermoflux.session import passing_tables, written
 from thermoflux.sources.tables import read_table
 
 PERCENT = 80
@@ -84,13 +84,21 @@ def _possible(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
-def _later_sets(docs: DataFrame, first: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Sets with a similar one that occurs earlier, by comparison of their whole lines."""
-    asked = written(pairs.select(F.explode(F.array("a", "b")).alias("set_a")).distinct().join(first, "set_a").select(*SET, "first.*"), "compared-lines")
+def _compared(first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """First place of every set that is in a pair."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_a")).distinct().join(first, "set_a").select(*SET, "first.*")
+
+
+def _compared_words(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """All words of the lines at the given places."""
     members = docs.join(asked.select("doc_id").distinct(), "doc_id", "left_semi")
     lines = _lines(members).join(asked, list(PLACE))
-    lines = written(lines.select(*SET, F.struct(*PLACE).alias("place"), F.array_distinct(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words")), "compared-words")
-    side = lambda name: lines.select(F.col("set_a").alias(name), F.struct(*SET, "place", "words").alias(f"{name}_line"))
+    return lines.select(*SET, F.struct(*PLACE).alias("place"), F.array_distinct(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words"))
+
+
+def _later_sets(words: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The sets of the pairs that are similar to one that occurs earlier."""
+    side = lambda name: words.select(F.col("set_a").alias(name), F.struct(*SET, "place", "words").alias(f"{name}_line"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_line.words", "b_line.words"))
     similar = (100 + percent) * shared >= percent * (F.size("a_line.words") + F.size("b_line.words"))
@@ -106,16 +114,18 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     their versions; those of equal text too count as one, so that the same lines go from each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    sets = written(_sets(docs, percent), "line-sets")
-    details = F.struct("n", "mark_a", "mark_b", "prefix")
-    first = sets.groupBy(*SET).agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"), F.min(details).alias("x"))
-    first = written(first.select(*SET, "first", "last", "x.*"), "distinct-lines")
-    release_shuffles(docs.sparkSession)
-    pairs = written(_possible(first, percent), "line-pairs")
-    release_shuffles(docs.sparkSession)
-    later = _later_sets(docs, first.select(*SET, "first"), pairs, percent).withColumn("gone", F.lit(True))
-    marked = first.join(later, list(SET), "left").where("gone or first != last").select(*SET, "first", "gone")
-    return sets.select(*PLACE, *SET).join(marked, list(SET)).where(F.col("gone") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
+    with passing_tables(docs.sparkSession, "line-dedup") as keep:
+        sets = keep(_sets(docs, percent), "sets")
+        details = F.struct("n", "mark_a", "mark_b", "prefix")
+        first = sets.groupBy(*SET).agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"), F.min(details).alias("x"))
+        first = keep(first.select(*SET, "first", "last", "x.*"), "distinct")
+        pairs = keep(_possible(first, percent), "pairs")
+        asked = keep(_compared(first, pairs), "compared")
+        words = keep(_compared_words(docs, asked), "words")
+        later = _later_sets(words, pairs, percent).withColumn("gone", F.lit(True))
+        marked = first.join(later, list(SET), "left").where("gone or first != last").select(*SET, "first", "gone")
+        repeated = sets.select(*PLACE, *SET).join(marked, list(SET)).where(F.col("gone") | (F.struct(*PLACE) != F.col("first")))
+        return written(repeated.select(*PLACE), "repeated-lines")
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
