@@ -30,8 +30,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Letters, contractions, digits, other signs, each with a leading space, and white space.
 WORDS = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-KEPT_WORDS = 1_000_000
-KEPT_ARCS = 2_000_000
+KEPT_WORDS = 300_000
+KEPT_ARCS = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
