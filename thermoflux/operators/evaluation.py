@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflux.operators.quantiles import exact_quantiles
+
 PERCENTILES = (0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 PCT_NAMES = ("p10", "p25", "p50", "p75", "p90", "p95", "p99")
 CLINICAL_TOLERANCES = (0.1, 0.2, 0.3, 0.5)
@@ -44,6 +46,13 @@ def _label(group: str | None) -> Column:
     return F.when(F.grouping(group) == 1, F.lit("all")).otherwise(F.col(group).cast("string")).alias("group")
 
 
+def _tagged(df: DataFrame, group: str | None) -> DataFrame:
+    """Every row once for its own ``group`` and once for all rows."""
+    if group is None:
+        return df.withColumn("group", F.lit("all"))
+    return df.withColumn("group", F.explode(F.array(F.lit("all"), F.col(group).cast("string"))))
+
+
 def regression_metrics(scores: DataFrame, group: str | None = None, y: str = "y", p: str = "p") -> DataFrame:
     """n, mae, mse, rmse, r2, mape (%), explained variance per group and overall.
 
@@ -72,10 +81,10 @@ def error_distribution(scores: DataFrame, group: str | None = None, y: str = "y"
     agg = _grouped(df, group).agg(
         _label(group),
         F.avg("_e").alias("error_mean"), F.stddev_pop("_e").alias("error_std"),
-        F.min("_ae").alias("abs_min"), F.max("_ae").alias("abs_max"),
-        F.percentile("_ae", list(PERCENTILES)).alias("_pct"))
-    return agg.select("group", "error_mean", "error_std", "abs_min", "abs_max",
-                      *[F.col("_pct")[i].alias(n) for i, n in enumerate(PCT_NAMES)])
+        F.min("_ae").alias("abs_min"), F.max("_ae").alias("abs_max"))
+    found = exact_quantiles(_tagged(df, group), "group", "_ae", PERCENTILES).withColumnRenamed("group", "_of")
+    return agg.join(found, F.col("group").eqNullSafe(F.col("_of")), "left").select(
+        "group", "error_mean", "error_std", "abs_min", "abs_max", *[F.col("quantiles")[i].alias(n) for i, n in enumerate(PCT_NAMES)])
 
 
 def approx_error_percentiles(scores: DataFrame, group: str | None = None, y: str = "y", p: str = "p",
@@ -177,13 +186,9 @@ def residual_histogram(spark: SparkSession, scores: DataFrame, y: str = "y", p:
 def abs_error_box_summary(scores: DataFrame, group: str | None = None, y: str = "y", p: str = "p") -> DataFrame:
     """Quartiles of |e|, IQR, whiskers at 1.5 IQR (the most extreme |e| inside) and outliers."""
     df = with_error(scores, y, p)
-    q = _grouped(df, group).agg(_label(group), F.percentile("_ae", [0.25, 0.5, 0.75]).alias("_q")) \
-        .select("group", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    tagged = _tagged(df, group)
+    q = exact_quantiles(tagged, "group", "_ae", (0.25, 0.5, 0.75)).select("group", *(F.col("quantiles")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    if group is None:
-        tagged = df.withColumn("group", F.lit("all"))
-    else:
-        tagged = df.withColumn("group", F.explode(F.array(F.lit("all"), F.col(group).cast("string"))))
     j = tagged.join(q, "group")
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thermoflux.functions import numbers, subjects, timeparse
 from thermoflux.operators.dedupe import collapse_report, keep_first
+from thermoflux.operators.quantiles import exact_quantiles
 from thermoflux.sources.tables import read_table
 from thermoflux.spec import EXPORT_ZONE
 
@@ -94,11 +95,16 @@ def clean_skin(raw: DataFrame, zone: str = EXPORT_ZONE) -> DataFrame:
 
 
 def env_unit_decisions(deduped: DataFrame) -> DataFrame:
-    """Per subject: exact median of the room temperatures as read, and whether they are °F."""
-    return (deduped.groupBy("user_id").agg(
-        F.count("temp").alias("n_temp"),
-        F.median("temp").alias("median_temp"))
-        .withColumn("fahrenheit", F.coalesce(F.col("median_temp") > FAHRENHEIT_MEDIAN, F.lit(False))))
+    """Per subject: number of room temperatures as read, and whether they are °F, that is, whether their median is above the bound.
+
+    Counting the values above the bound decides it. Where exactly half of them are above, the median is the mean of the two next to the bound.
+    """
+    above = F.col("temp") > FAHRENHEIT_MEDIAN
+    counted = deduped.groupBy("user_id").agg(
+        F.count("temp").alias("n_temp"), (2 * F.count_if(above)).alias("_twice"),
+        ((F.max(F.when(~above, F.col("temp"))) + F.min(F.when(above, F.col("temp")))) / 2).alias("_middle"))
+    half = (F.col("_twice") == F.col("n_temp")) & F.coalesce(F.col("_middle") > FAHRENHEIT_MEDIAN, F.lit(False))
+    return counted.select("user_id", "n_temp", ((F.col("_twice") > F.col("n_temp")) | half).alias("fahrenheit"))
 
 
 def _env_deduped(raw: DataFrame, zone: str) -> DataFrame:
@@ -147,7 +153,8 @@ def ingest_cbt_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_env_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject: whether room temperatures are °F by the median rule, and the °C range."""
     dd = _env_deduped(read_table(spark, data_dir, "env_readings"), EXPORT_ZONE)
-    units = env_unit_decisions(dd)
+    medians = exact_quantiles(dd, "user_id", "temp", (0.5,)).select("user_id", F.col("quantiles")[0].alias("median_temp"))
+    units = env_unit_decisions(dd).join(medians, "user_id", "left")
     celsius = (dd.join(units.select("user_id", "fahrenheit"), "user_id")
                .select("user_id", F.when(F.col("fahrenheit"), fahrenheit_to_celsius(F.col("temp")))
                        .otherwise(F.col("temp")).alias("t_c"))

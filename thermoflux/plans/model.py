@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflux.operators import evaluation as ev
+from thermoflux.operators.quantiles import exact_quantiles
 from thermoflux.plans import alignment, lab
 from thermoflux.session import materialize, shared_dir
 from thermoflux.sinks import bundle as bundles
@@ -110,33 +111,29 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ fill values
-def train_medians(train: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """One row: exact median and null count of every feature over the train rows."""
-    return train.agg(*[F.median(c).alias(f"m_{i}") for i, c in enumerate(features)],
-                     *[F.count_if(F.col(c).isNull()).alias(f"z_{i}") for i, c in enumerate(features)])
+def feature_medians(rows: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """``feature`` and its exact ``median``; features without a value are left out."""
+    values = rows.select(F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features))).alias("x")).select("x.*")
+    return exact_quantiles(values, "feature", "value", (0.5,)).select("feature", F.col("quantiles")[0].alias("median"))
+
+
+def null_counts(rows: DataFrame, name: str, features: list[str] = FEATURES) -> DataFrame:
+    """``feature`` and how many rows lack it, as the column ``name``."""
+    counts = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features])
+    return counts.select(F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).cast("long").alias(name)) for c in features))))
 
 
 def fitted_median_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values of the lab train split for every feature with nulls there."""
     s = lab_samples(spark, data_dir)
-    train = s.where(F.col("split") == "train")
-    test = s.where(F.col("split") == "test")
-    stats = train_medians(train)
-    test_nulls = test.agg(*[F.count_if(F.col(c).isNull()).alias(f"t_{i}") for i, c in enumerate(FEATURES)])
-    both = stats.withColumn("_k", F.lit(1)).join(test_nulls.withColumn("_k", F.lit(1)), "_k")
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"m_{i}").alias("fill_value"),
-                              F.col(f"z_{i}").cast("long").alias("n_filled_train"),
-                              F.col(f"t_{i}").cast("long").alias("n_filled_test")) for i, c in enumerate(FEATURES)])
-    return both.select(F.inline(rows)).where(F.col("n_filled_train") > 0)
+    train, test = (s.where(F.col("split") == split) for split in ("train", "test"))
+    return (null_counts(train, "n_filled_train").where("n_filled_train > 0").join(feature_medians(train), "feature", "left")
+            .join(null_counts(test, "n_filled_test"), "feature").select("feature", F.col("median").alias("fill_value"), "n_filled_train", "n_filled_test"))
 
 
-def fill_values(spark: SparkSession, train: DataFrame, features: list[str] = FEATURES) -> dict[str, float]:
-    """Median of every feature over the train rows (0 when a column has no values).
-
-    One aggregate row reaches the driver: these are model parameters.
-    """
-    row = train.agg(*[F.median(c).alias(f"m_{i}") for i, c in enumerate(features)]).first()
-    return {c: (float(row[f"m_{i}"]) if row[f"m_{i}"] is not None else 0.0) for i, c in enumerate(features)}
+def fill_values(train: DataFrame, features: list[str] = FEATURES) -> dict[str, float]:
+    """Median of every feature over the train rows (0 when a column has no values); these are model parameters."""
+    return {c: 0.0 for c in features} | {row.feature: row.median for row in feature_medians(train, features).collect()}
 
 
 def apply_fill(df: DataFrame, fills: dict[str, float], only: set[str] | None = None) -> DataFrame:
@@ -148,7 +145,7 @@ def standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of every feature on the imputed lab train split."""
     train = lab_samples(spark, data_dir).where(F.col("split") == "train")
     nulls = train.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FEATURES]).first().asDict()
-    fills = fill_values(spark, train)
+    fills = fill_values(train)
     filled = apply_fill(train, fills, {c for c, n in nulls.items() if n > 0})
     agg = filled.agg(*[F.avg(c).alias(f"a_{i}") for i, c in enumerate(FEATURES)],
                      *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(FEATURES)])
@@ -208,7 +205,7 @@ def train_base(spark: SparkSession, data_dir: str, settings: BoostSettings = BAS
     """Fit the base model on the lab train split and save its bundle; returns it and the samples."""
     samples = lab_samples(spark, data_dir)
     train = samples.where(F.col("split") == "train")
-    fills = fill_values(spark, train)
+    fills = fill_values(train)
     nulls = train.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FEATURES]).first().asDict()
     model = fit_boosted(apply_fill(train, fills), settings)
     meta = {"dialect": "rows", "lookback_minutes": LABEL_LOOKBACK_MINUTES, "settings": asdict(settings),
@@ -289,7 +286,7 @@ def kfold_validation(spark: SparkSession, data_dir: str, settings: BoostSettings
     def run(f: int):
         fit_rows = train.where(F.col("fold") != f)
         val = train.where(F.col("fold") == f)
-        fills = fill_values(spark, fit_rows)
+        fills = fill_values(fit_rows)
         model = fit_boosted(apply_fill(fit_rows, fills), settings)
         pred = model.transform(apply_fill(val, fills)).select(F.col(LABEL).alias("y"), F.col("prediction").alias("p"))
         m = ev.regression_metrics(pred).first()
