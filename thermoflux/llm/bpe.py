@@ -125,6 +125,11 @@ class MergeAutomaton(dict):
         return b"".join(np.int32(self.special[x]).tobytes() if x in self.special else b"".join(map(self.__getitem__, WORDS.findall(x)))
                         for x in self.split.split(text))
 
+    def forget(self) -> None:
+        """Drop the words and arcs held, so that a worker's later tasks have their memory."""
+        self.clear()
+        self.arcs.clear()
+
     def decode(self, ids: list[int]) -> str:
         """The text that the labels of ``ids`` spell; bytes that are not UTF-8 become U+FFFD, unknown ids nothing."""
         try:
@@ -157,6 +162,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in packed])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row),
                                                   pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))], ["doc_id", "ids"])
+        table.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
