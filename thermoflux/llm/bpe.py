@@ -41,25 +41,39 @@ def byte_letters() -> dict[str, int]:
     return {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(other)}
 
 
+def arc_labels(file: dict) -> dict[int, bytes]:
+    """The bytes that each token id of a tokenizer file spells."""
+    letters, special = byte_letters(), {x["content"]: x["id"] for x in file["added_tokens"]}
+    labels = {i: bytes(letters[x] for x in t) for t, i in file["model"]["vocab"].items() if t not in special}
+    return labels | {i: t.encode() for t, i in special.items()}
+
+
+def spelled(ids: list[int], labels: dict[int, bytes]) -> str:
+    """The text that the labels of ``ids`` spell; bytes that are not UTF-8 become U+FFFD, unknown ids nothing."""
+    try:
+        text = b"".join(map(labels.__getitem__, ids))
+    except KeyError:
+        text = b"".join(labels.get(x, b"") for x in ids)
+    return text.decode("utf-8", "replace")
+
+
 class MergeAutomaton(dict):
     """Maps a pre-split word to the packed ids on its path; holds a bounded number of words."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        file, letters = json.loads(tokenizer), byte_letters()
+        file = json.loads(tokenizer)
         model = file["model"]
-        as_bytes = lambda token: bytes(letters[x] for x in token)
         self.special = {x["content"]: x["id"] for x in file["added_tokens"]}
-        self.labels = {i: as_bytes(t) for t, i in model["vocab"].items() if t not in self.special}
-        self.ids = {label: i for i, label in self.labels.items()}
+        labels = arc_labels(file)
+        self.ids = {label: i for i, label in labels.items() if i not in self.special.values()}
         self.prefixes = {label[:n]: -1 for label in self.ids for n in range(1, len(label))} | self.ids
-        self.labels |= {i: t.encode() for t, i in self.special.items()}
         self.merged, self.parts = {}, {}
         for time, merge in enumerate(model["merges"]):
             a, b = merge if isinstance(merge, list) else merge.split(" ")
             a, b = model["vocab"][a], model["vocab"][b]
             self.merged[a, b] = time
-            self.parts[self.ids[self.labels[a] + self.labels[b]]] = (time, a, b)
+            self.parts[self.ids[labels[a] + labels[b]]] = (time, a, b)
         self.arcs: dict[int, bool] = {}
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -126,17 +140,10 @@ class MergeAutomaton(dict):
                         for x in self.split.split(text))
 
     def forget(self) -> None:
-        """Drop the words and arcs held, so that a worker's later tasks have their memory."""
+        """Drop the words and arcs held, so that later tasks have their memory."""
         self.clear()
         self.arcs.clear()
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that the labels of ``ids`` spell; bytes that are not UTF-8 become U+FFFD, unknown ids nothing."""
-        try:
-            spelled = b"".join(map(self.labels.__getitem__, ids))
-        except KeyError:
-            spelled = b"".join(self.labels.get(x, b"") for x in ids)
-        return spelled.decode("utf-8", "replace")
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
@@ -171,14 +178,15 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids spell; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = automaton(tokenizer)
+        labels = arc_labels(json.loads(tokenizer))
         for batch in batches:
             for row in range(0, batch.num_rows, 500):
                 part = batch.slice(row, 500)
                 ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy())]).tolist()
                 ids = part.column(1).flatten().to_numpy(zero_copy_only=False).tolist()
-                texts = pa.array([table.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+                texts = pa.array([spelled(ids[a:b], labels) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], ["doc_id", "ids", "text"])
+        pa.default_memory_pool().release_unused()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
