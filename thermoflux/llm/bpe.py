@@ -14,6 +14,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +139,12 @@ class MergeAutomaton(dict):
         return b"".join(np.int32(self.special[x]).tobytes() if x in self.special else b"".join(map(self.__getitem__, WORDS.findall(x)))
                         for x in self.split.split(text))
 
+@lru_cache(maxsize=1)
+def automaton(tokenizer: str) -> MergeAutomaton:
+    """The automaton of a tokenizer file's text, once per Python process, so that later tasks know the words of earlier ones."""
+    return MergeAutomaton(tokenizer)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """Text of a byte-level BPE tokenizer file; by default the one in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
@@ -148,14 +155,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of every whole text: ``doc_id`` and ``ids``. Null and empty texts have no ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = MergeAutomaton(tokenizer)
+        table = automaton(tokenizer)
         for batch in batches:
             for row, end, _, _ in text_slices(batch.column(1)):
                 packed = [table.encode(x or "") for x in batch.column(1).slice(row, end - row).to_pylist()]
                 ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in packed])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row),
                                                   pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))], ["doc_id", "ids"])
-        del table
         pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
