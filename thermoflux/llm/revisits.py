@@ -31,6 +31,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     those that a revisit may update replaced. ``check`` names the validator that agrees (``etag``,
     ``last-modified`` or ``digest``), or is ``unchecked`` if both have none in common, ``mismatch`` if the first
     in common differs, ``missing`` without an earlier response. Revisits without URL or time are ``missing``.
+    A record that is listed more than once counts once; records without an id are left out.
 
     The search runs per URL and day, and carries the last response of earlier days in, so that the
     records of a very common URL are spread over tasks.
@@ -38,7 +39,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     header = lambda of, name: F.get(F.map_values(F.map_filter(of, lambda k, v: F.lower(k) == name)), 0)
     validators = F.struct(F.regexp_replace(header(F.col("headers"), "etag"), "^W/", "").alias("etag"),
                           header(F.col("headers"), "last-modified").alias("modified"), F.col("payload_digest").alias("digest"))
-    known = records.where(F.col("status").isin(200, NOT_MODIFIED)).select(
+    known = records.where(F.col("status").isin(200, NOT_MODIFIED) & F.col("record_id").isNotNull()).dropDuplicates(["record_id"]).select(
         "record_id", "status", "headers", canonical_url(F.col("url")).alias("page"), F.col("captured_at").alias("at"), validators.alias("own"),
         F.floor(F.unix_timestamp("captured_at") / BUCKET_SECONDS).alias("day"))
     placed = known.where("page is not null and at is not null")
