@@ -104,9 +104,33 @@ def lab_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated(lab_drop_sparse_rows(spark, data_dir))
 
 
+def sheet_state(sheet: DataFrame, state: str) -> DataFrame:
+    """Per column of a sheet in some ``state``: rows, valid values and nulls, and how many rows repeat another of their file."""
+    equal = sheet.groupBy("source_file", *LAB_COLUMNS).agg(F.count("*").alias("n"))
+    totals = equal.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n_repeated_rows"),
+                       *(F.coalesce(F.sum(F.when(F.col(c).isNotNull(), F.col("n"))), F.lit(0)).alias(c) for c in LAB_COLUMNS))
+    valid = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("n_valid")) for c in LAB_COLUMNS))
+    return (totals.select("n_rows", "n_repeated_rows", F.inline(valid))
+            .select(F.lit(state).alias("state"), "column", "n_rows", "n_valid", (F.col("n_rows") - F.col("n_valid")).alias("n_null"), "n_repeated_rows"))
+
+
+def write_clean_sheet(loaded: DataFrame, path: str) -> DataFrame:
+    """Clean a loaded sheet and write it to ``path``, with the feature table and the report that belong to it.
+
+    Writes ``sheet``, ``features`` (the ``shifted`` dialect) and ``report`` (:func:`sheet_state` before and after); returns the written sheet.
+    """
+    raw = loaded.select("source_file", "row_index", *LAB_COLUMNS)
+    clean = drop_repeated(drop_sparse(sentinel_to_null(raw)))
+    clean.write.parquet(f"{path}/sheet")
+    sheet = loaded.sparkSession.read.schema(clean.schema).parquet(f"{path}/sheet")
+    shifted_dialect(sheet).write.parquet(f"{path}/features")
+    sheet_state(raw, "before").unionByName(sheet_state(sheet, "after")).coalesce(1).write.parquet(f"{path}/report")
+    return sheet
+
+
 def clean_lab_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned five-column sheet: codes to null, sparse and repeated rows dropped."""
-    return lab_drop_repeated_rows(spark, data_dir)
+    """The cleaned five-column sheet: codes to null, sparse and repeated rows dropped; written with its features and a report."""
+    return write_clean_sheet(load_lab_study(spark, data_dir), scratch_path(spark, "lab-sheet"))
 
 
 # ----------------------------------------------------- preparation cleaning
@@ -333,4 +357,4 @@ def shifted_dialect(sheet: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataF
 
 def features_shifted_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notebook-style features of every cleaned raw-sheet row."""
-    return shifted_dialect(clean_lab_sheet(spark, data_dir))
+    return shifted_dialect(lab_drop_repeated_rows(spark, data_dir))

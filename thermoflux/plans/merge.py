@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from thermoflux.operators.dedupe import keep_first
 from thermoflux.plans.ingest import parse_heart_rate_lines
-from thermoflux.session import replace_partitions
+from thermoflux.session import replace_partitions, scratch_path, written
 from thermoflux.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -47,22 +47,28 @@ def merge_lines(table: DataFrame, late_lines: DataFrame, cutoff) -> DataFrame:
                     F.col("_w.landed_at").alias("landed_at"))
 
 
-def merge_late_heart_rate(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Clean heart rate built from lines landed by the cut-off, then upserted with later lines."""
-    lines = parse_heart_rate_lines(read_table(spark, data_dir, "hr_readings"))
-    early = _winners(lines.where(F.col("landed_at") <= F.lit(cutoff)))
-    merged = merge_lines(early, lines.where(F.col("landed_at") > F.lit(cutoff)), cutoff)
-    return merged.select(*KEY, "heart_rate", "late", "replaced")
-
-
-def merge_into_table(spark: SparkSession, table_path: str, late_lines: DataFrame, cutoff) -> None:
+def merge_into_table(spark: SparkSession, table_path: str, late_lines: DataFrame, cutoff) -> DataFrame:
     """Merge parsed late lines into a clean table written partitioned by user_id, in place.
 
     Only the partitions of subjects present in the late lines are rewritten (dynamic
-    partition overwrite); merging the same lines again changes nothing.
+    partition overwrite); merging the same lines again changes nothing. Returns the keys of the rows
+    that a late line displaced.
     """
     table = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     touched = late_lines.select("user_id").distinct()
     current = table.join(touched, "user_id", "left_semi")
-    merged = merge_lines(current, late_lines, cutoff).drop("late", "replaced")
-    replace_partitions(merged, table_path, ["user_id"])
+    merged = written(merge_lines(current, late_lines, cutoff), "merged-heart-rate")
+    replace_partitions(merged.drop("late", "replaced"), table_path, ["user_id"])
+    return merged.where("replaced").select(*KEY)
+
+
+def merge_late_heart_rate(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Write the clean table of the lines landed by the cut-off, merge later lines into it, and return it."""
+    lines = parse_heart_rate_lines(read_table(spark, data_dir, "hr_readings"))
+    path = scratch_path(spark, "heart-rate")
+    early = _winners(lines.where(F.col("landed_at") <= F.lit(cutoff)))
+    early.repartition("user_id", F.trunc("timestamp", "month")).write.partitionBy("user_id").parquet(path)
+    replaced = merge_into_table(spark, path, lines.where(F.col("landed_at") > F.lit(cutoff)), cutoff)
+    table = spark.read.schema(TABLE_SCHEMA).parquet(path)
+    return (table.join(replaced.withColumn("replaced", F.lit(True)), KEY, "left")
+            .select(*KEY, "heart_rate", (F.col("landed_at") > F.lit(cutoff)).alias("late"), F.coalesce("replaced", F.lit(False)).alias("replaced")))
