@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "thermoflux",
                   extra: dict | None = None) -> SparkSession:
@@ -81,13 +82,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet and delete the shuffle files of this write as soon as it ends.
+
+    By default Spark deletes them once the driver has collected the plan, which on a calm driver can take half an hour.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 def written(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` as Parquet in a new folder of the shared directory and continue from there.
 
     Later steps read only the columns that they need, and a lost executor costs no earlier step.
     """
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -100,8 +115,7 @@ def passing_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFra
     folder = scratch_path(spark, name)
 
     def write(rows: DataFrame, label: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{label}")
-        release_shuffles(spark)
+        write_table(rows, f"{folder}/{label}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{label}")
 
     try:
@@ -111,15 +125,6 @@ def passing_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFra
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let the shuffle files of finished steps be deleted before a job's next large step.
-
-    Spark deletes them once the driver has collected the plans that made them, which on a calm driver can take half an hour.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.java.lang.System.gc()
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
