@@ -23,11 +23,15 @@ PLACE = ("doc_id", "version", "line_no")
 SET = ("set_a", "set_b")
 
 
+def _pieces(text: Column) -> Column:
+    """Words of a text between spaces, tabs and the like, as written, with empty pieces between neighbouring spaces."""
+    other = ["\t", "\x0b", "\f", "\r"]
+    return F.split(F.when(reduce(Column.__or__, (text.contains(x) for x in other)), F.translate(text, "".join(other), "    ")).otherwise(text), " ")
+
+
 def _words(line: Column) -> Column:
     """Words of a line between white space, as written."""
-    other = ["\t", "\x0b", "\f", "\r"]
-    spaced = F.when(reduce(Column.__or__, (line.contains(x) for x in other)), F.translate(line, "".join(other), "    ")).otherwise(line)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(_pieces(line), "")
 
 
 def _once(value: Column) -> Column:
@@ -45,7 +49,7 @@ def _rarity(docs: DataFrame) -> Column:
 
     Only the order of words depends on it, which decides how many lines meet, but not which match.
     """
-    words = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(_words(F.col("line"))).alias("word"))
+    words = docs.select(F.explode(_pieces(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
     slots = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - COUNTER_BITS).alias("slot")).count().toArrow()
     classes = np.zeros(1 << COUNTER_BITS, np.int64)
     classes[slots["slot"].to_numpy()] = np.minimum(np.log2(slots["count"].to_numpy()), 15)
