@@ -48,6 +48,10 @@ class ItemIndex:
                 self.items.append((item, len(words), shingles))
                 for x in set(shingles.tolist()):
                     uses[x] += 1
+        self.short = defaultdict(dict)
+        for item, length, shingles in self.items:
+            if 1 < length < width:
+                self.short[length].setdefault(int(shingles[0]), []).append(item)
         self.known = np.array(sorted(uses), np.uint64)
         self.weights = np.array([1 / (1 + np.log(uses[int(x)])) for x in self.known])
         self.lengths = defaultdict(set)
@@ -108,12 +112,24 @@ class ItemIndex:
         return found
 
 
+    def find_short(self, words: np.ndarray, first: np.ndarray) -> dict[int, dict[int, int]]:
+        """For each text with items shorter than a shingle, these and the first word where each occurs."""
+        found: dict[int, dict[int, int]] = defaultdict(dict)
+        for length, items in self.short.items():
+            runs, ends = shingle_hashes(words, first, length)
+            hits = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            for hit, text in zip(hits.tolist(), (np.searchsorted(ends, hits, "right") - 1).tolist(), strict=True):
+                for item in items[int(runs[hit])]:
+                    found[text].setdefault(item, hit - int(ends[text]))
+        return found
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Documents that hold a benchmark item, or a near copy of one, anywhere in their text.
 
     Returns a row per document row and item: ``doc_id``, ``item_id``, ``similarity`` and ``first_word`` of the
     best window. Documents without any are absent; so are null and empty texts on either side. Items of
-    fewer than five words match texts that are just them. A benchmark of more than ITEMS_AT_ONCE items
+    two to four words must occur word for word; one of a single word is no passage and matches only a text that is just it. A benchmark of more than ITEMS_AT_ONCE items
     is searched in parts, each in a pass over the documents.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
@@ -143,6 +159,9 @@ def _search(docs: DataFrame, items: DataFrame, least: float) -> DataFrame:
             for i in np.unique(np.searchsorted(ends, hits, "right") - 1).tolist():
                 best = index.find(shingles[ends[i]: ends[i + 1]], least)
                 out[i] = [{"item_id": item, "similarity": score, "first_word": start} for item, (score, start) in sorted(best.items())]
+        for i, starts in index.find_short(words, first).items():
+            known = {x["item_id"] for x in out[i]}
+            out[i] += [{"item_id": item, "similarity": 1.0, "first_word": start} for item, start in sorted(starts.items()) if item not in known]
         return [out]
 
     found = map_texts(docs, search, "found array<struct<item_id: long, similarity: double, first_word: long>>")

@@ -9,6 +9,7 @@ Matches between quotation marks count apart from open ones, and so do misspelled
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,46 @@ MAX_STATES = 30_000
 TOGETHER = 25
 WINDOW = 60
 LIMIT = 0.3
-WORD = np.zeros(256, bool)
-WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 QUOTES = np.zeros(256, bool)
 QUOTES[[0x22, 0x60]] = True
 
 
-def lower_case(data: np.ndarray) -> np.ndarray:
-    """UTF-8 bytes with ASCII and Latin-1 capitals lowered."""
+@lru_cache(maxsize=1)
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, whether it is a letter or digit, and its small form."""
+    every = [chr(x) for x in range(0x110000)]
+    inside = np.fromiter((x.isalnum() for x in every), bool, len(every))
+    small = np.arange(len(every), dtype=np.uint32)
+    for x in np.flatnonzero(inside[:0x20000]).tolist():
+        low = every[x].lower()
+        if len(low) == 1 and len(low.encode()) == len(every[x].encode()):
+            small[x] = ord(low)
+    return inside, small
+
+
+def folded(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes in lower case, and which of them belong to letters and digits.
+
+    The few capitals whose small form takes another number of bytes stay as they are.
+    """
     low = LOWER[data]
-    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F)) + 1
-    low[accented] += 32
-    return low
+    word = ((low >= 97) & (low <= 122)) | ((low >= 48) & (low <= 57))
+    for first, last, length in ((0xC2, 0xDF, 2), (0xE0, 0xEF, 3), (0xF0, 0xF4, 4)):
+        starts = np.flatnonzero((data >= first) & (data <= last))
+        if not len(starts):
+            continue
+        inside, small = _characters()
+        points = (data[starts] & (0x7F >> length)).astype(np.uint32)
+        for k in range(1, length):
+            points = points << np.uint32(6) | (data[starts + k] & 0x3F)
+        lowered = small[points]
+        for k in range(length - 1, 0, -1):
+            low[starts + k] = 0x80 | (lowered & np.uint32(0x3F))
+            lowered = lowered >> np.uint32(6)
+            word[starts + k] = inside[points]
+        low[starts] = lowered | np.uint32(0xFF00 >> length & 0xFF)
+        word[starts] = inside[points]
+    return low, word
 
 
 def learn_lexicon(sample: DataFrame, most: int = MAX_TERMS) -> list[tuple[str, bool]]:
@@ -197,12 +226,12 @@ def _word_kinds(low: np.ndarray, starts: np.ndarray, ends: np.ndarray, automaton
 
 def match_counts(data: np.ndarray, offsets: np.ndarray, lexicon: list[tuple]) -> np.ndarray:
     """Per text, logarithms of 1 + matches: open as written, quoted, misspelled; and matches per word."""
-    word = np.concatenate([[False], WORD[data], [False]])
+    low, word = folded(data)
+    word = np.concatenate([[False], word, [False]])
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
     ends = np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
-    low = lower_case(data) if len(data) else data
     kinds = np.zeros(len(starts), np.int8)
     for automaton in lexicon:
         found = _word_kinds(low, starts, ends, automaton)
