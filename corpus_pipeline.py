@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflux.llm import bpe, decontamination, language, line_dedup, ngram_join
-from thermoflux.session import scratch_path
+from thermoflux.session import scratch_path, write_table
 from thermoflux.sources.tables import read_table
 
 
@@ -63,6 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name.replace(' ', '-')}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+        write_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
