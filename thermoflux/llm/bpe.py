@@ -139,6 +139,7 @@ class MergeAutomaton(dict):
         return b"".join(np.int32(self.special[x]).tobytes() if x in self.special else b"".join(map(self.__getitem__, WORDS.findall(x)))
                         for x in self.split.split(text))
 
+
 @lru_cache(maxsize=1)
 def automaton(tokenizer: str) -> MergeAutomaton:
     """The automaton of a tokenizer file's text, once per Python process, so that later tasks know the words of earlier ones."""
@@ -151,42 +152,50 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids of every whole text: ``doc_id`` and ``ids``. Null and empty texts have no ids."""
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """Ids and token ids of batches of ids and texts."""
+    table = automaton(tokenizer)
+    for batch in batches:
+        for row, end, _, _ in text_slices(batch.column(1)):
+            packed = [table.encode(x or "") for x in batch.column(1).slice(row, end - row).to_pylist()]
+            ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in packed])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row),
+                                              pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))], ["doc_id", "ids"])
+    pa.default_memory_pool().release_unused()
+
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = automaton(tokenizer)
-        for batch in batches:
-            for row, end, _, _ in text_slices(batch.column(1)):
-                packed = [table.encode(x or "") for x in batch.column(1).slice(row, end - row).to_pylist()]
-                ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in packed])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row),
-                                                  pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))], ["doc_id", "ids"])
-        pa.default_memory_pool().release_unused()
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ids and token ids, with the texts that they spell."""
+    labels = arc_labels(json.loads(tokenizer))
+    for batch in batches:
+        for row in range(0, batch.num_rows, 500):
+            part = batch.slice(row, 500)
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy())]).tolist()
+            ids = part.column(1).flatten().to_numpy(zero_copy_only=False).tolist()
+            texts = pa.array([spelled(ids[a:b], labels) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], ["doc_id", "ids", "text"])
+    pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Token ids of every whole text: ``doc_id`` and ``ids``. Null and empty texts have no ids."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: _encoded(batches, tokenizer), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids spell; null ids give an empty text."""
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, tokenizer), "doc_id long, ids array<int>, text string")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = arc_labels(json.loads(tokenizer))
-        for batch in batches:
-            for row in range(0, batch.num_rows, 500):
-                part = batch.slice(row, 500)
-                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy())]).tolist()
-                ids = part.column(1).flatten().to_numpy(zero_copy_only=False).tolist()
-                texts = pa.array([spelled(ids[a:b], labels) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], ["doc_id", "ids", "text"])
-        pa.default_memory_pool().release_unused()
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """What :func:`decode_documents` gives for :func:`encode_documents`, with one Python process per task instead of two."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, tokenizer), tokenizer), "doc_id long, ids array<int>, text string")
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode and decode every document; return its token count and SHA-256 digests of ids and decoded text."""
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    decoded = encode_and_decode(docs, tokenizer)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
