@@ -45,8 +45,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    tokenizer = bpe.read_tokenizer()
-    return bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    return bpe.encode_and_decode(docs, bpe.read_tokenizer())
 
 
 STAGES = [
