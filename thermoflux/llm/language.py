@@ -68,9 +68,10 @@ def fit_languages(docs: DataFrame, most: int = MAX_LEARNED) -> dict:
     del rows, packed
     codes = codewords(len(languages))
     bits = codes[known - 1]
-    near = profiles @ profiles.T
-    solved = np.linalg.solve(near + np.float32(RIDGE * len(near) / 100) * np.eye(len(near), dtype=np.float32), bits)
-    trust = 1 - np.minimum(((near @ solved) * bits < 0).mean(axis=0), 0.5)
+    near, ridge = profiles @ profiles.T, np.float32(RIDGE * len(profiles) / 100)
+    near.flat[:: len(near) + 1] += ridge
+    solved = np.linalg.solve(near, bits)
+    trust = 1 - np.minimum(((near @ solved - ridge * solved) * bits < 0).mean(axis=0), 0.5)
     return {"languages": languages, "codes": codes, "weights": (profiles.T @ solved).astype(np.float32), "trust": trust.astype(np.float32)}
 
 
