@@ -8,6 +8,7 @@ nearly all pairs that meet there; the rest is verified on whole lines, and the l
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -57,57 +58,66 @@ def _rarity(docs: DataFrame) -> Column:
 
 
 def _sets(docs: DataFrame, percent: int) -> DataFrame:
-    """Lines with a word: place, identity and size of the word set, two bitmaps of it, and its rarest words as ``prefix``."""
+    """Lines with a word: place, identity and size of the word set, the halves of a bitmap of it, and its rarest words as ``prefix``."""
     classes = _rarity(docs)
     hashes = _lines(docs).select(*PLACE, _once(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words")).where(F.size("words") > 0)
     key = lambda x: F.shiftleft(F.get(classes, F.shiftrightunsigned(x, 64 - COUNTER_BITS).cast("int")), 59).bitwiseOR(F.shiftrightunsigned(x, 5))
     keys = hashes.select(*PLACE, _once(F.sort_array(F.array_distinct(F.transform("words", key)))).alias("keys"))
     size = F.size("keys")
-    mark = lambda shift: F.aggregate("keys", F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(_bit(F.shiftright(x, shift))))
-    return keys.select(*PLACE, F.xxhash64("keys").alias("set_a"), F.xxhash64(F.lit(1), "keys").alias("set_b"), size.alias("n"), mark(0).alias("mark_a"), mark(6).alias("mark_b"),
+    mark = lambda half: F.aggregate("keys", F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(_bit(x, half)))
+    return keys.select(*PLACE, F.xxhash64("keys").alias("set_a"), F.xxhash64(F.lit(1), "keys").alias("set_b"), size.alias("n"), mark(0).alias("mark_a"), mark(64).alias("mark_b"),
                        F.transform(F.slice("keys", 1, size - F.ceil(size * percent / 100).cast("int") + 1), lambda x: x.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("prefix"))
 
 
-def _bit(x: Column) -> Column:
-    """A number with the one bit set that the last six bits of ``x`` name."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
+def _bit(x: Column, half: int) -> Column:
+    """The half of a bitmap of 128 bits, from bit 0 or 64 on, that has the one bit set that the last seven bits of ``x`` name."""
+    return F.call_function("shiftleft", (x.bitwiseAND(F.lit(64)) == half).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
 
 
-def _possible(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a rare word and that nothing but a comparison can rule out, as ``a`` and ``b``."""
-    rows = sets.select(F.col("set_a").alias("id"), "n", "mark_a", "mark_b", F.posexplode("prefix").alias("at", "key"))
-    x, y = rows.alias("x"), rows.alias("y")
+def _possible(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a rare word and that nothing but a comparison can rule out.
+
+    ``a`` occurs before ``b``; ``apart`` tells how unlike their bitmaps are. A pair comes once per rare word that it shares.
+    """
+    entries = lambda sets: sets.select("place", "n", "mark_a", "mark_b", F.posexplode("prefix").alias("at", "key"))
+    x, y = entries(earlier).alias("x"), entries(later).alias("y")
     total = F.col("x.n") + F.col("y.n")
     long_enough = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
     # Of the first word that two lines share, all that follows may be shared at most.
     enough_left = (100 + percent) * F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= percent * total
     apart = sum(F.bit_count(F.col(f"x.{mark}").bitwiseXOR(F.col(f"y.{mark}"))) for mark in ("mark_a", "mark_b"))
-    # Each word that only one line has flips a bit of both bitmaps, unless another one flips it back.
-    near = (100 + percent) * apart <= 2 * (100 - percent) * total
-    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & long_enough & enough_left & near)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    # Each word that only one line has flips a bit, unless another one flips it back.
+    near = (100 + percent) * apart <= (100 - percent) * total
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.place") < F.col("y.place")) & long_enough & enough_left & near)
+            .select(F.col("x.place").alias("a"), F.col("y.place").alias("b"), (apart / total).alias("apart")))
+
 
+def _words_of(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """All words of every set that is in a pair, read from its first line."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().join(first, "place").select("place", "first.*")
+    members = docs.join(asked.select("doc_id").distinct(), "doc_id", "left_semi")
+    return _lines(members).join(asked, list(PLACE)).select("place", F.array_distinct(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words"))
 
-def _compared(first: DataFrame, pairs: DataFrame) -> DataFrame:
-    """First place of every set that is in a pair."""
-    return pairs.select(F.explode(F.array("a", "b")).alias("set_a")).distinct().join(first, "set_a").select(*SET, "first.*")
 
+def _similar(words: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The later sets ``b`` of the pairs that are similar."""
+    side = lambda name: words.select(F.col("place").alias(name), F.col("words").alias(f"{name}_words"))
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    return both.where((100 + percent) * shared >= percent * (F.size("a_words") + F.size("b_words"))).select("b").distinct()
 
-def _compared_words(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """All words of the lines at the given places."""
-    members = docs.join(asked.select("doc_id").distinct(), "doc_id", "left_semi")
-    lines = _lines(members).join(asked, list(PLACE))
-    return lines.select(*SET, F.struct(*PLACE).alias("place"), F.array_distinct(F.transform(_words(F.col("line")), lambda x: F.xxhash64(x))).alias("words"))
 
+def _later_sets(docs: DataFrame, first: DataFrame, percent: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The sets ``b`` that are similar to one that occurs earlier.
 
-def _later_sets(words: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The sets of the pairs that are similar to one that occurs earlier."""
-    side = lambda name: words.select(F.col("set_a").alias(name), F.struct(*SET, "place", "words").alias(f"{name}_line"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("a_line.words", "b_line.words"))
-    similar = (100 + percent) * shared >= percent * (F.size("a_line.words") + F.size("b_line.words"))
-    later = F.when(F.col("a_line.place") > F.col("b_line.place"), F.col("a_line")).otherwise(F.col("b_line"))
-    return both.where(similar).select(later.alias("later")).select("later.set_a", "later.set_b").distinct()
+    One similar line is enough for a line to go, so each set is compared with the likeliest earlier one, and with all
+    others only if that fails. Many lines that are all alike thus cost a comparison each and not one per pair.
+    """
+    likely = keep(_possible(first, first, percent).groupBy("b").agg(F.min_by("a", "apart").alias("a")), "likely")
+    found = keep(_similar(keep(_words_of(docs, first, likely), "likely-words"), likely, percent), "found")
+    unsure = keep(first.join(likely.join(found, "b", "left_anti").select(F.col("b").alias("place")), "place", "left_semi"), "unsure")
+    others = keep(_possible(first, unsure, percent).select("a", "b").distinct().join(likely, ["a", "b"], "left_anti"), "others")
+    return found.unionAll(_similar(keep(_words_of(docs, first, others), "other-words"), others, percent))
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -122,12 +132,11 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         sets = keep(_sets(docs, percent), "sets")
         details = F.struct("n", "mark_a", "mark_b", "prefix")
         first = sets.groupBy(*SET).agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"), F.min(details).alias("x"))
-        first = keep(first.select(*SET, "first", "last", "x.*"), "distinct")
-        pairs = keep(_possible(first, percent), "pairs")
-        asked = keep(_compared(first, pairs), "compared")
-        words = keep(_compared_words(docs, asked), "words")
-        later = _later_sets(words, pairs, percent).withColumn("gone", F.lit(True))
-        marked = first.join(later, list(SET), "left").where("gone or first != last").select(*SET, "first", "gone")
+        # Numbers in the order of the corpus stand for the sets from here on.
+        first = first.orderBy("first").select(F.monotonically_increasing_id().alias("place"), *SET, "first", "last", "x.*")
+        first = keep(first, "distinct")
+        later = _later_sets(docs, first, percent, keep).select(F.col("b").alias("place"), F.lit(True).alias("gone"))
+        marked = first.join(later, "place", "left").where("gone or first != last").select(*SET, "first", "gone")
         repeated = sets.select(*PLACE, *SET).join(marked, list(SET)).where(F.col("gone") | (F.struct(*PLACE) != F.col("first")))
         return written(repeated.select(*PLACE), "repeated-lines")
 
