@@ -107,3 +107,9 @@ def test_landed_shape(spark, tmp_path):
     hr = X.landed_lines(lines, res, "heart_rate")
     assert hr.select("source_file").distinct().count() == 1
     assert hr.columns == ["source_file", "row_no", "time_text", "bpm_text", "landed_at"]
+
+
+def test_a_line_may_hold_any_number_of_quotes(spark):
+    lines = [(",".join(['"a,b"'] * 6000),), ('x,"y,z",,',), ("x,y,,",), ('a,b"c,d',)]
+    found = spark.createDataFrame(lines, "line string").select(X._cells(F.col("line"), ",").alias("cells")).collect()
+    assert [x.cells for x in found] == [['"a,b"'] * 6000, ["x", '"y,z"', "", ""], ["x", "y", "", ""], ['a,b"c', "d"]]

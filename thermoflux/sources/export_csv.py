@@ -35,13 +35,14 @@ ATTEMPTS = (
 )
 LAST_RESORT = ("utf8_comma_skip_bad_lines", "UTF-8", ",")
 
-# A separator outside double quotes (an even number of quotes follows it).
-_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A separator outside double quotes (an even number of quotes follows it). Nothing is given back once matched,
+# so that a line may hold any number of quotes.
+_OUTSIDE_QUOTES = r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def _cells(line: Column, sep: str) -> Column:
     """Raw cells of one CSV line (quotes still on)."""
-    return F.split(line, ("\t" if sep == "\t" else ",") + _OUTSIDE_QUOTES, -1)
+    return F.when(line.contains('"'), F.split(line, sep + _OUTSIDE_QUOTES, -1)).otherwise(F.split(line, sep, -1))
 
 
 def _clean_cells(line: Column, sep: str) -> Column:
