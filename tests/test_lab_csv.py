@@ -50,3 +50,11 @@ def test_landed_sheets_equal_a_plain_reading(spark, mid_dir):
                 expected[row["file_path"], at] = tuple(float(x) if re.fullmatch(r"[+-]?[0-9.]+(e[+-]?\d+)?", x, re.I) else None for x in texts)
     found = {(x.file_path, x.row_index): tuple(x)[2:] for x in lab.load_lab_csv(spark, mid_dir).collect()}
     assert found == expected and len({name for name, _ in found}) > 1 and not any(math.isnan(v) for x in found.values() for v in x if v is not None)
+
+
+def test_a_sheet_with_a_very_long_quoted_header_is_reported(spark):
+    notes = [f'"note, {k}"' for k in range(4000)]
+    files = [("raw/Chamber/a.csv", None, sheet([HUMID, TEMP, CORE, SKIN, HR, *notes], "40,20,37,0,70")), ("raw/Chamber/b.csv", None, sheet([HUMID, *notes], "40"))]
+    sheets = lab_csv.lab_sheets(spark.createDataFrame(files, SHAPE))
+    assert list(map(tuple, lab_csv.sheet_rows(sheets).collect())) == [("raw/Chamber/a.csv", 0, 40.0, 20.0, 37.0, 0.0, 70.0)]
+    assert [x.file_path for x in lab_csv.rejected_sheets(sheets).collect()] == ["raw/Chamber/b.csv"]
