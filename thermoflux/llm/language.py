@@ -18,6 +18,7 @@ from thermoflux.sources.tables import read_table
 BINS = 4096
 MAX_LEARNED = 3000
 RIDGE = 0.02
+BLOCK = 500
 TIE = 0.05
 UNDETERMINED = "und"
 LETTER = np.where((np.arange(256) >= 97) & (np.arange(256) <= 122) | (np.arange(256) >= 128), np.arange(256), 32).astype(np.uint32)[LOWER]
@@ -64,15 +65,28 @@ def fit_languages(docs: DataFrame, most: int = MAX_LEARNED) -> dict:
     pack = lambda data, offsets: [[x.tobytes() for x in trigram_profiles(data, offsets).astype(np.float16)]]
     rows = map_texts(known, pack, "profile binary").toArrow()
     known, packed = rows["doc_id"].to_numpy(), rows["profile"].combine_chunks()
-    profiles = np.frombuffer(packed.buffers()[2], np.float16).reshape(-1, BINS)[: len(packed)].astype(np.float32)
-    del rows, packed
+    del rows
+    profiles = np.frombuffer(packed.buffers()[2], np.float16).reshape(-1, BINS)[: len(packed)]
     codes = codewords(len(languages))
     bits = codes[known - 1]
-    near, ridge = profiles @ profiles.T, np.float32(RIDGE * len(profiles) / 100)
+    near, ridge = _products(profiles), np.float32(RIDGE * len(profiles) / 100)
     near.flat[:: len(near) + 1] += ridge
     solved = np.linalg.solve(near, bits)
-    trust = 1 - np.minimum(((near @ solved - ridge * solved) * bits < 0).mean(axis=0), 0.5)
-    return {"languages": languages, "codes": codes, "weights": (profiles.T @ solved).astype(np.float32), "trust": trust.astype(np.float32)}
+    del near
+    trust = 1 - np.minimum(((bits - ridge * solved) * bits < 0).mean(axis=0), 0.5)
+    weights = sum(profiles[at: at + BLOCK].astype(np.float32).T @ solved[at: at + BLOCK] for at in range(0, len(profiles), BLOCK))
+    return {"languages": languages, "codes": codes, "weights": weights.astype(np.float32), "trust": trust.astype(np.float32)}
+
+
+def _products(profiles: np.ndarray) -> np.ndarray:
+    """Inner products of all profiles, a block at a time, so that only two blocks are held in single precision."""
+    found = np.empty((len(profiles), len(profiles)), np.float32)
+    for at in range(0, len(profiles), BLOCK):
+        rows = profiles[at: at + BLOCK].astype(np.float32)
+        for to in range(0, at + 1, BLOCK):
+            part = rows @ profiles[to: to + BLOCK].astype(np.float32).T
+            found[at: at + BLOCK, to: to + BLOCK], found[to: to + BLOCK, at: at + BLOCK] = part, part.T
+    return found
 
 
 def predict_languages(docs: DataFrame, model: dict) -> DataFrame:
