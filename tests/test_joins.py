@@ -30,6 +30,15 @@ def _brute_nearest(left, right, tol, direction):
     return out
 
 
+def test_nearest_rows_take_one_ordering_of_the_left_rows(spark):
+    left = spark.createDataFrame([("a", _m(0), 1.0), ("a", None, 2.0), ("b", _m(0), 3.0)], "user_id string, timestamp timestamp, x double")
+    right = spark.createDataFrame([("a", _m(3), 7.0), ("a", _m(9), 8.0), ("a", None, 9.0)], "user_id string, timestamp timestamp, v double")
+    joined = asof_join(left, right, "user_id", "timestamp", ["v"], 900)
+    assert {(r.user_id, r.x, r.v) for r in joined.collect()} == {("a", 1.0, 7.0), ("a", 2.0, None), ("b", 3.0, None)}
+    windows = [line for line in joined._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert len(windows) == 2 and not any(" DESC " in line for line in windows)  # one over the right rows, one over both
+
+
 def test_asof_matches_brute_force_across_day_edges(spark):
     rng = random.Random(7)
     base = dt.datetime(2025, 1, 1, 23, 30)
