@@ -40,8 +40,10 @@ def lab_sheets(files: DataFrame) -> DataFrame:
     UTF-8 with commas. A path listed more than once counts once. The result is written to the shared folder.
     """
     path = F.col("file_path")
-    sheets = files.where(has_extension(path, "csv") & F.lower(subjects.folder(path)).contains("chamber"))
-    read = export_csv.with_read_choice(sheets.select(path.alias("source_file"), "landed_at", "content")).where("method = 'utf8_comma'")
+    is_sheet = has_extension(path, "csv") & F.lower(subjects.folder(path)).contains("chamber")
+    # Spark may try the reads before it drops the other files, so these have no content here.
+    sheets = files.where(is_sheet).select(path.alias("source_file"), "landed_at", F.when(is_sheet, F.col("content")).alias("content"))
+    read = export_csv.with_read_choice(sheets).where("method = 'utf8_comma'")
     taken = export_csv.file_tables(read).withColumn("taken", F.transform("header", column_of))
     places = F.create_map(*(x for name in HEADERS for x in (F.lit(name), F.filter(
         F.transform("taken", lambda column, at: F.when(column == name, at)), lambda at: at.isNotNull()))))
