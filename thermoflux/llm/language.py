@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +67,13 @@ def fit_languages(docs: DataFrame, most: int = MAX_LEARNED) -> dict:
     rows = map_texts(known, pack, "profile binary").toArrow()
     known, packed = rows["doc_id"].to_numpy(), rows["profile"].combine_chunks()
     del rows
+    pa.default_memory_pool().release_unused()
     profiles = np.frombuffer(packed.buffers()[2], np.float16).reshape(-1, BINS)[: len(packed)]
     codes = codewords(len(languages))
     bits = codes[known - 1]
     near, ridge = _products(profiles), np.float32(RIDGE * len(profiles) / 100)
     near.flat[:: len(near) + 1] += ridge
-    solved = np.linalg.solve(near, bits)
+    solved = _solved(near, bits).astype(np.float32)
     del near
     trust = 1 - np.minimum(((bits - ridge * solved) * bits < 0).mean(axis=0), 0.5)
     weights = sum(profiles[at: at + BLOCK].astype(np.float32).T @ solved[at: at + BLOCK] for at in range(0, len(profiles), BLOCK))
@@ -89,6 +91,21 @@ def _products(profiles: np.ndarray) -> np.ndarray:
     return found
 
 
+def _solved(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a symmetric positive definite system by conjugate gradients, which need no second matrix to factorise."""
+    found, left = np.zeros(right.shape), right.astype(float)
+    step, error = left.copy(), (left ** 2).sum(axis=0)
+    enough = 1e-14 * error
+    while (error > enough).any():
+        image = np.concatenate([matrix[at: at + BLOCK].astype(float) @ step for at in range(0, len(matrix), BLOCK)])
+        length = error / np.maximum((step * image).sum(axis=0), np.finfo(float).tiny)
+        found += length * step
+        left -= length * image
+        before, error = error, (left ** 2).sum(axis=0)
+        step = left + step * (error / np.maximum(before, np.finfo(float).tiny))
+    return found
+
+
 def predict_languages(docs: DataFrame, model: dict) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for every whole text.
 
