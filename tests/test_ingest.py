@@ -50,3 +50,12 @@ def test_environment_units_follow_subject_median(spark):
                                       "temp_text string, humidity_text string, landed_at timestamp")
     out = {(r["user_id"], round(r["ambient_temp"], 4)) for r in ingest.clean_environment(raw).collect()}
     assert ("user1", 21.1) in out and ("user2", 21.0) in out and ("user3", 50.0) in out
+
+
+def test_readings_are_parsed_once_and_dealt_before_they_are_sorted(spark, capsys):
+    raw = spark.createDataFrame([("exports/Heart Rate/user1_a.csv", 1, "2025-04-05T08:00:00Z", "70", None)],
+                                "source_file string, row_no long, time_text string, bpm_text string, landed_at timestamp")
+    ingest.clean_heart_rate(raw).explain()
+    after, before = capsys.readouterr().out.split("Exchange", 1)
+    assert after.count("Sort [") == 1 and "Sort" not in before and "Exchange" not in before
+    assert before.count("RLIKE(trim(time_text") == 1
