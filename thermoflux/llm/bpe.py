@@ -65,7 +65,7 @@ class MergeAutomaton(dict):
         file = json.loads(tokenizer)
         model = file["model"]
         self.special = {x["content"]: x["id"] for x in file["added_tokens"]}
-        labels = arc_labels(file)
+        self.labels = labels = arc_labels(file)
         self.ids = {label: i for i, label in labels.items() if i not in self.special.values()}
         self.prefixes = {label[:n]: -1 for label in self.ids for n in range(1, len(label))} | self.ids
         self.merged, self.parts = {}, {}
@@ -164,9 +164,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.R
     pa.default_memory_pool().release_unused()
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+def _decoded(batches: Iterator[pa.RecordBatch], labels: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
     """Batches of ids and token ids, with the texts that they spell."""
-    labels = arc_labels(json.loads(tokenizer))
     for batch in batches:
         for row in range(0, batch.num_rows, 500):
             part = batch.slice(row, 500)
@@ -184,13 +183,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids spell; null ids give an empty text."""
-    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, tokenizer), "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, arc_labels(json.loads(tokenizer))), "doc_id long, ids array<int>, text string")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """What :func:`decode_documents` gives for :func:`encode_documents`, with one Python process per task instead of two."""
+    """What :func:`decode_documents` gives for :func:`encode_documents`, with one Python process per task and one copy of the labels."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _decoded(_encoded(batches, tokenizer), tokenizer), "doc_id long, ids array<int>, text string")
+        lambda batches: _decoded(_encoded(batches, tokenizer), automaton(tokenizer).labels), "doc_id long, ids array<int>, text string")
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
