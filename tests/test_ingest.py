@@ -59,3 +59,15 @@ def test_readings_are_parsed_once_and_dealt_before_they_are_sorted(spark, capsys
     after, before = capsys.readouterr().out.split("Exchange", 1)
     assert after.count("Sort [") == 1 and "Sort" not in before and "Exchange" not in before
     assert before.count("RLIKE(trim(time_text") == 1
+
+
+def test_room_readings_are_parsed_once_for_units_and_values(spark, capsys):
+    # Made-up room-sensor lines; the last has no file name and thus no subject.
+    rows = [("exports/Environmental Sensor/user1_room.csv", 1, "2025-04-07 16:50:00", "0", "69.8", "50", None),
+            (None, 1, "2025-04-07 16:51:00", "0", "69.8", "50", None)]
+    raw = spark.createDataFrame(rows, "source_file string, row_no long, time_text string, pm25_text string, "
+                                      "temp_text string, humidity_text string, landed_at timestamp")
+    clean = ingest.clean_environment(raw)
+    assert {(r["user_id"], round(r["ambient_temp"], 4)) for r in clean.collect()} == {("user1", 21.0), (None, 69.8)}
+    clean.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
