@@ -113,3 +113,8 @@ def test_a_line_may_hold_any_number_of_quotes(spark):
     lines = [(",".join(['"a,b"'] * 6000),), ('x,"y,z",,',), ("x,y,,",), ('a,b"c,d',)]
     found = spark.createDataFrame(lines, "line string").select(X._cells(F.col("line"), ",").alias("cells")).collect()
     assert [x.cells for x in found] == [['"a,b"'] * 6000, ["x", '"y,z"', "", ""], ["x", "y", "", ""], ['a,b"c', "d"]]
+
+
+def test_the_read_of_a_file_is_chosen_once(spark, tmp_path):
+    plan = X.scan_export_csv(spark, _exports(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("array_max" in step for step in plan.splitlines()) == 1

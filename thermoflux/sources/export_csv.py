@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflux.functions import subjects
+from thermoflux.functions.timeparse import once
 from thermoflux.session import materialize
 
 # Read attempts in order: (method name, charset, separator).
@@ -108,7 +109,7 @@ def with_read_choice(files: DataFrame) -> DataFrame:
         cond = _fits(content, charset, sep)
         method = F.when(cond, F.lit(name)) if method is None else method.when(cond, F.lit(name))
     method = method.when(F.is_valid_utf8(content), F.lit(LAST_RESORT[0])).otherwise(F.lit(None).cast("string"))
-    files = files.withColumn("method", method)
+    files = files.withColumn("method", once(method))
     by_method = {n: (c, s) for n, c, s in ATTEMPTS + (LAST_RESORT,)}
 
     def pick(field: int) -> Column:
